@@ -1,0 +1,62 @@
+"""Upserts into a Parquet table keyed by columns, without a table format.
+
+The target table is partitioned by a hash bucket of its key.  A merge reads
+only the buckets the incoming rows touch, picks the winner per key over the
+stored and incoming rows with the table's own reduction (a max over a struct,
+so the result does not depend on arrival order and repeating a merge changes
+nothing), cuts the lineage with a checkpoint, and rewrites just those buckets
+with dynamic partition overwrite.  Other buckets are untouched.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelkit.session import ensure_checkpointing
+
+BUCKET = "key_bucket"
+
+
+def _bucketed(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+
+
+def _read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def merge_latest(spark: SparkSession, target_path: str, updates: DataFrame, keys: list[str],
+                 reduce: Callable[[DataFrame], DataFrame], buckets: int = 64) -> None:
+    """Merge ``updates`` into the table at ``target_path``.
+
+    ``updates`` has the table's columns; ``reduce`` maps rows with those
+    columns to one winning row per key (same columns).  New keys are
+    inserted, keys with a winning update replaced, other keys untouched.
+    """
+    ensure_checkpointing(spark)
+    columns = updates.columns
+    incoming = _bucketed(reduce(updates), keys, buckets)
+    existing = _read_existing(spark, target_path)
+    if existing is None:
+        merged = incoming
+    else:
+        touched = incoming.select(BUCKET).distinct()
+        stored = existing.join(touched, BUCKET, "left_semi").select(*columns)
+        merged = _bucketed(reduce(stored.unionByName(incoming.select(*columns))), keys, buckets)
+        # The merge reads the table it rewrites: materialize it first.
+        merged = merged.checkpoint(eager=True)
+    (
+        merged.select(*columns, BUCKET)
+        .repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(target_path)
+    )
