@@ -60,3 +60,37 @@ def merge_latest(spark: SparkSession, target_path: str, updates: DataFrame, keys
         .partitionBy(BUCKET)
         .parquet(target_path)
     )
+
+
+def replace_keys(spark: SparkSession, target_path: str, updates: DataFrame, keys: list[str],
+                 buckets: int = 64) -> None:
+    """Replace every stored row whose ``keys`` appear in ``updates`` with the update rows.
+
+    For tables whose rows for a key are recomputed as a whole (a bar from
+    all its prints, a series' positions from all its forecasts).  Rows of
+    other keys in the touched buckets are carried over unchanged.
+    """
+    ensure_checkpointing(spark)
+    columns = updates.columns
+    incoming = _bucketed(updates, keys, buckets)
+    existing = _read_existing(spark, target_path)
+    if existing is None:
+        merged = incoming
+    else:
+        touched = incoming.select(BUCKET).distinct()
+        stored = existing.join(touched, BUCKET, "left_semi")
+        kept = stored.join(incoming.select(*keys).distinct(), keys, "left_anti").select(*columns, BUCKET)
+        merged = kept.unionByName(incoming.select(*columns, BUCKET)).checkpoint(eager=True)
+    (
+        merged.select(*columns, BUCKET)
+        .repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(target_path)
+    )
+
+
+def read_table_columns(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """A merged table without its bucket column."""
+    return spark.read.parquet(path).select(*columns)
