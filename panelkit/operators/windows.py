@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.stats import simple_return
 from panelkit.operators.scan import ordered_scan
+from panelkit.session import ensure_checkpointing
 
 
 def series_window(series: str = "series", date: str = "date"):
@@ -38,9 +39,8 @@ def period_return(df: DataFrame, price: str = "price", out: str = "r_1w",
     are 0, and NULL when only ``q_prev`` is 0.
     """
     q = F.last(F.col(price), ignorenulls=True).over(cumulative(series, date))
-    with_q = df.withColumn("_q", q)
-    prev = F.lag("_q").over(series_window(series, date))
-    return with_q.withColumn(out, simple_return(F.col("_q"), prev)).drop("_q")
+    staged = df.withColumn("_q", q).withColumn("_q_prev", F.lag("_q").over(series_window(series, date)))
+    return staged.withColumn(out, simple_return(F.col("_q"), F.col("_q_prev"))).drop("_q", "_q_prev")
 
 
 def rolling_mean(df: DataFrame, col: str, n: int, out: str, series: str = "series", date: str = "date") -> DataFrame:
@@ -117,18 +117,21 @@ def fill_across_series(df: DataFrame, cols: list[str], series: str = "series", d
     series with a parallel ordered scan; (4) join the carry back.  Gaps left
     before the first value of the whole table take that first value.
     """
+    ensure_checkpointing(df.sparkSession)
     cum = cumulative(series, date)
     filled = df
     for c in cols:
         filled = filled.withColumn(c, F.last(c, ignorenulls=True).over(cum))
 
     order = [F.col(date)]
+    # One row per series; materialized once so the carry scan and the
+    # table-wide first values do not each recompute the panel.
     summary = df.groupBy(series).agg(
         *[F.max(F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("_v"))))["_v"].alias(f"_last_{c}")
           for c in cols],
         *[F.min(F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("_v"))))["_v"].alias(f"_first_{c}")
           for c in cols],
-    )
+    ).checkpoint(eager=True)
     # Carry of series s: the last value among the series strictly before s.
     carries = ordered_scan(
         summary.select(series, *[F.col(f"_last_{c}") for c in cols]),

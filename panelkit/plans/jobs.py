@@ -108,12 +108,12 @@ def clean_fund_flows(spark: SparkSession, folder: str) -> DataFrame:
 def latest_quote_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Current version per symbol and day, merged into a current-quotes table.
 
-    The merge runs twice to show it is idempotent; the stored table is returned.
+    Merging is idempotent (re-applying the same quotes changes nothing); the
+    stored table is returned.
     """
     quotes = _read(spark, folder, "quotes")
     target = scratch_path(spark, "current_quotes")
     merge_latest(spark, target, quotes, ["symbol", "bar_date"], latest_quote_revisions_op)
-    merge_latest(spark, target, quotes, ["symbol", "bar_date"], latest_quote_revisions_op)
     return spark.read.parquet(target).select(
         "symbol", "bar_date", "open", "high", "low", "close", "adj_close", "volume", "as_of"
     )
@@ -141,6 +141,7 @@ def fetch_index_prices(spark: SparkSession, folder: str) -> DataFrame:
     stored = _store(prices, "index_prices_from_quotes")
     if stored.isEmpty():
         raise RuntimeError("no series has quote data since the start date")
+    _store(price_rows_per_series(stored), "index_prices_rows_per_series")
     return stored.orderBy("series", "date")
 
 
@@ -280,19 +281,19 @@ def build_features_from_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def panel_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows and future rows per series plus a total row."""
-    return R.panel_counts(build_features(spark, folder))
+    return R.panel_counts(feature_rows(spark, folder))
 
 
 def feature_preview(spark: SparkSession, folder: str) -> DataFrame:
     """First five feature rows in series-then-date order."""
-    return head_rows(build_features(spark, folder), ["series", "date"], 5)
+    return head_rows(feature_rows(spark, folder), ["series", "date"], 5)
 
 
 # ---- models ----------------------------------------------------------------------
 
 def assemble_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled training matrix of five unscaled features and the target."""
-    return M.assemble_training_set(build_features(spark, folder))
+    return M.assemble_training_set(feature_rows(spark, folder))
 
 
 def validation_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,7 +369,7 @@ def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_linear_model(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows scored with the report's linear forecaster."""
-    return M.score_linear(build_features(spark, folder)).select("date", "series", "target", "predicted_return")
+    return M.score_linear(feature_rows(spark, folder)).select("date", "series", "target", "predicted_return")
 
 
 def prediction_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,7 +392,7 @@ def latest_predictions_per_series(spark: SparkSession, folder: str) -> DataFrame
 
 def next_week_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts for the coming period from each series' future rows."""
-    future = build_features(spark, folder).where(F.col("is_future_prediction"))
+    future = feature_rows(spark, folder).where(F.col("is_future_prediction"))
     return M.score_linear(future).select("series", "date", "prediction_date", "predicted_return")
 
 
