@@ -17,22 +17,34 @@ from panelkit.functions.parse import category_key
 from panelkit.operators.scan import ordered_scan
 
 
-def _asof_union(queries: DataFrame, events: DataFrame, series: str, payload_fields: list[str],
-                query_tag: int) -> DataFrame:
-    """Running max of ``_payload`` over ``(series, _t, _tag)``, kept on query rows.
-
-    ``queries`` and ``events`` carry ``series, _t, _tag`` and events a
-    ``_payload`` struct.  ``_tag`` orders rows at equal time; query rows
-    carry ``query_tag``.
+def carry_latest_event(rows: DataFrame, events: DataFrame, row_time, fields: list[str],
+                       series: str = "series", events_first: bool = True) -> DataFrame:
+    """Attach the latest event at or before each row, keeping every column of ``rows``.
+
+    ``row_time`` is the rows' time (a column name or expression) and
+    ``events`` carries ``series``, ``_t`` (event time) and a ``_payload``
+    struct whose order picks the latest event.  Rows and events are unioned
+    and one window per series carries the running max of the payload, so the
+    rows are never joined back: the per-series partitioning made here is the
+    one later per-series windows reuse.  ``events_first`` decides whether an
+    event at exactly a row's time counts for it.
     """
-    empty = F.lit(None).cast(events.schema["_payload"].dataType)
-    union = queries.select(series, "_t", "_tag", "date", empty.alias("_payload")).unionByName(
-        events.select(series, "_t", "_tag", F.lit(None).cast("date").alias("date"), "_payload")
-    )
+    row_tag, event_tag = (1, 0) if events_first else (0, 1)
+    time = F.col(row_time) if isinstance(row_time, str) else row_time
+    queries = rows.withColumn("_t", time).withColumn("_tag", F.lit(row_tag))
+    marked = events.select(series, "_t", F.lit(event_tag).alias("_tag"), "_payload")
+    union = queries.unionByName(marked, allowMissingColumns=True)
     upto = Window.partitionBy(series).orderBy("_t", "_tag").rowsBetween(Window.unboundedPreceding, 0)
     carried = union.withColumn("_w", F.max("_payload").over(upto))
-    return carried.where(F.col("_tag") == F.lit(query_tag)).select(
-        series, "date", *[F.col(f"_w.{f}").alias(f) for f in payload_fields]
+    return carried.where(F.col("_tag") == F.lit(row_tag)).select(
+        *rows.columns, *[F.col(f"_w.{f}").alias(f) for f in fields]
+    )
+
+
+def flow_events(rows: DataFrame, clean_flows: DataFrame, series: str = "series") -> DataFrame:
+    """Cleaned flows replicated to every series of ``rows`` whose key matches their category."""
+    return _series_keys(rows, series).join(clean_flows, "category_key").select(
+        series, F.col("flow_date").alias("_t"), F.struct("flow_date", "flow").alias("_payload")
     )
 
 
@@ -48,18 +60,8 @@ def attach_flows_asof(pairs: DataFrame, clean_flows: DataFrame, series: str = "s
     equals the series trimmed and lower-cased.  Publication time is ignored.
     Returns ``(series, date, flow_date, flow)``; NULLs before the first flow.
     """
-    events = (
-        _series_keys(pairs, series)
-        .join(clean_flows, "category_key")
-        .select(
-            series,
-            F.col("flow_date").alias("_t"),
-            F.lit(0).alias("_tag"),  # a flow dated on the bar's day counts for it
-            F.struct("flow_date", "flow").alias("_payload"),
-        )
-    )
-    queries = pairs.select(series, F.col("date").alias("_t"), F.lit(1).alias("_tag"), "date")
-    return _asof_union(queries, events, series, ["flow_date", "flow"], query_tag=1)
+    return carry_latest_event(pairs.select(series, "date"), flow_events(pairs, clean_flows, series), "date",
+                              ["flow_date", "flow"], series)
 
 
 def attach_flows_as_published(pairs: DataFrame, keyed_flows: DataFrame, series: str = "series") -> DataFrame:
@@ -72,23 +74,15 @@ def attach_flows_as_published(pairs: DataFrame, keyed_flows: DataFrame, series:
     answer for every date at once.  Returns ``(series, date, flow_date,
     flow, published_at)``.
     """
-    events = (
-        _series_keys(pairs, series)
-        .join(keyed_flows, "category_key")
-        .select(
-            series,
-            F.col("published_at").alias("_t"),
-            F.lit(1).alias("_tag"),  # published exactly at midnight: not yet visible
-            F.struct("flow_date", "published_at", "flow_id", "flow").alias("_payload"),
-        )
-    )
-    queries = pairs.select(
+    events = _series_keys(pairs, series).join(keyed_flows, "category_key").select(
         series,
-        F.date_add("date", 1).cast("timestamp_ntz").alias("_t"),
-        F.lit(0).alias("_tag"),
-        "date",
+        F.col("published_at").alias("_t"),
+        F.struct("flow_date", "published_at", "flow_id", "flow").alias("_payload"),
     )
-    return _asof_union(queries, events, series, ["flow_date", "flow", "published_at"], query_tag=0)
+    # Published exactly at the next midnight is not yet visible: rows sort first.
+    end_of_day = F.date_add("date", 1).cast("timestamp_ntz")
+    return carry_latest_event(pairs.select(series, "date"), events, end_of_day,
+                              ["flow_date", "flow", "published_at"], series, events_first=False)
 
 
 def attach_latest_bar(pairs: DataFrame, bars: DataFrame, bar_date: str = "bar_date", value: str = "value",

@@ -50,17 +50,18 @@ def ema(df: DataFrame, col: str = "predicted_return", span: int = DEFAULT_SPAN,
     if decay <= 0.0:
         return df.withColumn(out, F.col(col))
     block = ema_block_size(span)
-    w = series_window(series, date)
-    idx = F.row_number().over(w) - 1
+    idx = F.row_number().over(series_window(series, date)) - 1
     staged = df.withColumn("_i", idx).withColumn("_blk", F.floor(F.col("_i") / block)).withColumn(
         "_j", F.col("_i") % block
     )
     weight = F.when(F.col("_i") == 0, F.lit(1.0)).otherwise(F.lit(alpha))
     scaled = weight * F.col(col) * F.pow(F.lit(decay), -F.col("_j"))
+    # Blocks follow the date order, so ordering the series window by
+    # (block, date) is the same order, and every window below shares one sort.
     in_block = Window.partitionBy(series, "_blk").orderBy(date).rowsBetween(Window.unboundedPreceding, 0)
     staged = staged.withColumn("_local", F.pow(F.lit(decay), F.col("_j")) * F.sum(scaled).over(in_block))
     # Carry: the previous block's last local value, read on the block's first row.
-    prev_local = F.lag("_local").over(w)
+    prev_local = F.lag("_local").over(Window.partitionBy(series).orderBy("_blk", date))
     staged = staged.withColumn("_prev", F.when(F.col("_j") == 0, prev_local))
     whole_block = Window.partitionBy(series, "_blk").orderBy(date).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.operators.asof import attach_flows_asof
+from panelkit.operators.asof import carry_latest_event, flow_events
 from panelkit.operators.reshape import melt_wide, pivot_metrics, to_wide
 from panelkit.operators.windows import add_feature_columns, fill_across_series, fill_within_series, period_return
 from panelkit.sources.flows import clean_fund_flows
@@ -30,8 +30,8 @@ def weekly_panel(raw_prices: DataFrame, raw_flows: DataFrame) -> DataFrame:
     cleaned flow of the matching category at or before the date.
     """
     returns = period_returns(raw_prices)
-    flows = attach_flows_asof(returns.select("series", "date"), clean_fund_flows(raw_flows))
-    return returns.join(flows.select("series", "date", "flow"), ["series", "date"], "left").select(*PANEL_COLUMNS)
+    events = flow_events(returns, clean_fund_flows(raw_flows))
+    return carry_latest_event(returns, events, "date", ["flow"]).select(*PANEL_COLUMNS)
 
 
 def feature_table(panel: DataFrame, fill_scope: str = "global") -> DataFrame:

@@ -19,9 +19,21 @@ def forecast_signals(raw_prices: DataFrame, raw_forecasts: DataFrame, model: str
     The kept forecast is the latest issue; if that issue has no value the
     date is dropped.  A NULL return is kept for the strategy rules to handle.
     """
-    returns = period_returns(raw_prices).select("series", "date", "r_1w")
-    kept = kept_forecasts(raw_forecasts, model).where(F.col("predicted_return").isNotNull())
-    return kept.select("series", "date", "predicted_return").join(returns, ["series", "date"])
+    returns = period_returns(raw_prices).select("series", "date", "r_1w", F.lit(True).alias("_has_return"))
+    kept = kept_forecasts(raw_forecasts, model).where(F.col("predicted_return").isNotNull()).select(
+        "series", "date", "predicted_return"
+    )
+    # An inner match on (series, date) written as union + aggregate on the
+    # series partitioning, so the strategy windows that follow need no
+    # further shuffle (a join would shuffle by (series, date) first).
+    both = kept.unionByName(returns, allowMissingColumns=True).repartition("series")
+    matched = both.groupBy("series", "date").agg(
+        F.max("predicted_return").alias("predicted_return"), F.max("r_1w").alias("r_1w"),
+        F.max("_has_return").alias("_has_return"),
+    )
+    return matched.where(F.col("predicted_return").isNotNull() & F.col("_has_return")).select(
+        "series", "date", "predicted_return", "r_1w"
+    )
 
 
 def backtest_forecasts(raw_prices: DataFrame, raw_forecasts: DataFrame, cost: float = DEFAULT_COST,
