@@ -25,6 +25,23 @@ def equal_weight_portfolio(detail: DataFrame) -> DataFrame:
     return ordered_scan(per_date, ["date"], {"high_watermark": ("max", "equity_avg")})
 
 
+def portfolio_drawdown(portfolio: DataFrame) -> DataFrame:
+    """Worst fall of the portfolio curve below its running high, with peak and trough dates.
+
+    One row: ``max_drawdown`` (the smallest ``equity_avg / high_watermark - 1``),
+    ``peak_date`` (the last date before the trough on which the curve stood at
+    its high) and ``trough_date`` (the earliest date of the worst fall).  The
+    date of the latest high is carried with the parallel ordered scan.
+    """
+    at_high = F.when(F.col("equity_avg") >= F.col("high_watermark"), F.col("date"))
+    marked = ordered_scan(portfolio.withColumn("_high_date", at_high), ["date"], {"_peak": ("last", "_high_date")})
+    worst = F.min(F.struct((F.col("equity_avg") / F.col("high_watermark") - 1).alias("dd"), F.col("date"),
+                           F.col("_peak"))).alias("_w")
+    return marked.agg(worst).select(
+        F.col("_w.dd").alias("max_drawdown"), F.col("_w._peak").alias("peak_date"), F.col("_w.date").alias("trough_date")
+    )
+
+
 def final_equity(detail: DataFrame) -> DataFrame:
     """Each series' last date with its equity and buy-and-hold value there."""
     last = F.max(F.struct("date", "equity", "buy_hold")).alias("_l")

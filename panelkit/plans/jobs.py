@@ -33,6 +33,7 @@ from panelkit.plans import training as T
 from panelkit.session import scratch_path
 from panelkit.sources import schemas
 from panelkit.sources.flows import clean_fund_flows as clean_flows_op
+from panelkit.sources.flows import flow_revision_report as flow_revision_report_op
 from panelkit.sources.flows import keyed_flows
 from panelkit.sources.forecasts import kept_forecasts
 from panelkit.sources.landed import coerce_prices as coerce_prices_op
@@ -465,6 +466,16 @@ def final_portfolio_value(spark: SparkSession, folder: str) -> DataFrame:
     return R.final_portfolio_value(R.equal_weight_portfolio(_forecast_backtest(spark, folder)))
 
 
+def portfolio_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Worst fall of the equal-weight portfolio below its high, with peak and trough dates."""
+    return R.portfolio_drawdown(R.equal_weight_portfolio(_forecast_backtest(spark, folder)))
+
+
+def flow_revision_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Revisions and publication lag of fund flows per category."""
+    return flow_revision_report_op(_flows(spark, folder))
+
+
 def drawdown_report(spark: SparkSession, folder: str) -> DataFrame:
     """Worst drawdown of strategy equity per series and its date."""
     return R.drawdown_report(_forecast_backtest(spark, folder))

@@ -343,3 +343,13 @@ SELECT model, count(*) AS pairs,
        avg(CASE WHEN sign(p) = sign(y) THEN 1.0 ELSE 0.0 END) AS hit_rate
 FROM pairs GROUP BY model
 """
+
+# Worst fall of the portfolio below its running high, with the high's date.
+PORTFOLIO_DRAWDOWN = _FORECAST + "," + _PORTFOLIO + """,
+dd AS (SELECT date, equity_avg / high_watermark - 1 AS d, high_watermark FROM curve),
+trough AS (SELECT * FROM dd ORDER BY d, date LIMIT 1)
+SELECT trough.d AS max_drawdown,
+       (SELECT max(c.date) FROM curve c WHERE c.date <= trough.date AND c.equity_avg >= c.high_watermark) AS peak_date,
+       trough.date AS trough_date
+FROM trough
+"""

@@ -39,3 +39,27 @@ def latest_flow_revisions(keyed: DataFrame) -> DataFrame:
 def clean_fund_flows(flows: DataFrame) -> DataFrame:
     """``(category_key, flow_date, flow, published_at, flow_id)``, one row per key."""
     return latest_flow_revisions(keyed_flows(flows))
+
+
+def flow_revision_report(flows: DataFrame) -> DataFrame:
+    """How much published flows move after their first publication, per category.
+
+    Per ``category_key``: ``months`` with a flow, ``revised_months`` published
+    more than once (distinct record ids), ``mean_abs_revision`` (mean of
+    ``|final - first published|`` over revised months, NULL when none) and
+    ``mean_publication_lag_days`` (mean days from month end to first
+    publication).  Copies share a record id and count once.
+    """
+    keyed = keyed_flows(flows)
+    per_month = keyed.groupBy("category_key", "flow_date").agg(
+        F.min(F.struct("published_at", "flow_id", "flow")).alias("first"),
+        F.max(F.struct("published_at", "flow_id", "flow")).alias("last"),
+        F.count_distinct("flow_id").alias("records"),
+    )
+    lag_days = F.timestamp_diff("SECOND", F.col("flow_date").cast("timestamp_ntz"), F.col("first.published_at")) / 86400.0
+    return per_month.groupBy("category_key").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.count_if(F.col("records") > 1).alias("revised_months"),
+        F.avg(F.when(F.col("records") > 1, F.abs(F.col("last.flow") - F.col("first.flow")))).alias("mean_abs_revision"),
+        F.avg(lag_days).alias("mean_publication_lag_days"),
+    )

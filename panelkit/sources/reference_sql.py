@@ -109,3 +109,19 @@ SELECT c.bar_date AS date, s.series, s.symbol, c.close AS price
 FROM ({PICK_PRICE_SOURCE}) s JOIN ({_CURRENT_CLOSES}) c ON c.symbol = s.symbol
 ORDER BY s.series, c.bar_date
 """
+
+# Months, revised months, mean absolute revision and publication lag per category.
+FLOW_REVISION_REPORT = r"""
+WITH keyed AS (
+  SELECT DISTINCT lower(regexp_replace(category, '^\s+|\s+$', '', 'g')) AS k, flow_date, flow, published_at, flow_id
+  FROM fund_flows WHERE flow IS NOT NULL),
+m AS (
+  SELECT k, flow_date, count(DISTINCT flow_id) AS records,
+         arg_min(flow, (published_at, flow_id)) AS first_flow, arg_max(flow, (published_at, flow_id)) AS last_flow,
+         min(published_at) AS first_published
+  FROM keyed GROUP BY k, flow_date)
+SELECT k AS category_key, count(*) AS months, count(*) FILTER (WHERE records > 1) AS revised_months,
+       avg(abs(last_flow - first_flow)) FILTER (WHERE records > 1) AS mean_abs_revision,
+       avg(epoch(first_published - CAST(flow_date AS TIMESTAMP)) / 86400.0) AS mean_publication_lag_days
+FROM m GROUP BY k
+"""

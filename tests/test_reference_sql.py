@@ -69,6 +69,8 @@ CASES = [
     ("cost_sensitivity", J.cost_sensitivity, PLANS.COST_SENSITIVITY),
     ("momentum_backtest", J.momentum_backtest, PLANS.MOMENTUM_BACKTEST),
     ("forecast_accuracy_by_model", J.forecast_accuracy_by_model, PLANS.FORECAST_ACCURACY_BY_MODEL),
+    ("portfolio_drawdown", J.portfolio_drawdown, PLANS.PORTFOLIO_DRAWDOWN),
+    ("flow_revision_report", J.flow_revision_report, SRC.FLOW_REVISION_REPORT),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
