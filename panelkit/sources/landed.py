@@ -57,12 +57,10 @@ def price_points(raw: DataFrame) -> DataFrame:
     """One mean price per ``(series, date)``; rows without a readable date dropped.
 
     The mean ignores unreadable prices and is NULL when a pair has none, so
-    the pair itself is kept.  Input is clustered by series first so the
-    per-series windows that follow reuse this shuffle.
+    the pair itself is kept.  Repeated rows are folded by the map-side
+    partial aggregate before any shuffle, so even a pair delivered a great
+    many times reaches one task as a single partial row; the per-series
+    windows that follow then shuffle the de-duplicated panel only.
     """
     typed = coerce_prices(raw).where(F.col("price_date").isNotNull())
-    return (
-        typed.repartition("series")
-        .groupBy("series", F.col("price_date").alias("date"))
-        .agg(F.avg("price").alias("price"))
-    )
+    return typed.groupBy("series", F.col("price_date").alias("date")).agg(F.avg("price").alias("price"))

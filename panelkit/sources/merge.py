@@ -21,7 +21,8 @@ from panelkit.session import ensure_checkpointing
 BUCKET = "key_bucket"
 
 
-def _bucketed(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+def with_bucket(df: DataFrame, keys: list[str], buckets: int = 64) -> DataFrame:
+    """Add the bucket column: a hash of ``keys`` modulo ``buckets``."""
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
 
 
@@ -32,24 +33,37 @@ def _read_existing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def touched_buckets(incoming: DataFrame) -> list[int]:
+    """The bucket ids an update touches (at most the bucket count, so a small list)."""
+    return sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
+
+
+def stored_rows(existing: DataFrame, buckets: list[int]) -> DataFrame:
+    """Stored rows of the given buckets; a partition filter, so only those folders are read."""
+    return existing.where(F.col(BUCKET).isin(buckets))
+
+
 def merge_latest(spark: SparkSession, target_path: str, updates: DataFrame, keys: list[str],
-                 reduce: Callable[[DataFrame], DataFrame], buckets: int = 64) -> None:
+                 reduce: Callable[[DataFrame], DataFrame], buckets: int = 64,
+                 bucket_keys: list[str] | None = None) -> None:
     """Merge ``updates`` into the table at ``target_path``.
 
     ``updates`` has the table's columns; ``reduce`` maps rows with those
     columns to one winning row per key (same columns).  New keys are
     inserted, keys with a winning update replaced, other keys untouched.
+    ``bucket_keys`` (a prefix of the key, by default the whole key) decides
+    which rows share a bucket folder, e.g. all rows of one series.
     """
     ensure_checkpointing(spark)
+    by = bucket_keys or keys
     columns = updates.columns
-    incoming = _bucketed(reduce(updates), keys, buckets)
+    incoming = with_bucket(reduce(updates), by, buckets)
     existing = _read_existing(spark, target_path)
     if existing is None:
         merged = incoming
     else:
-        touched = incoming.select(BUCKET).distinct()
-        stored = existing.join(touched, BUCKET, "left_semi").select(*columns)
-        merged = _bucketed(reduce(stored.unionByName(incoming.select(*columns))), keys, buckets)
+        stored = stored_rows(existing, touched_buckets(incoming)).select(*columns)
+        merged = with_bucket(reduce(stored.unionByName(incoming.select(*columns))), by, buckets)
         # The merge reads the table it rewrites: materialize it first.
         merged = merged.checkpoint(eager=True)
     (
@@ -72,13 +86,12 @@ def replace_keys(spark: SparkSession, target_path: str, updates: DataFrame, keys
     """
     ensure_checkpointing(spark)
     columns = updates.columns
-    incoming = _bucketed(updates, keys, buckets)
+    incoming = with_bucket(updates, keys, buckets)
     existing = _read_existing(spark, target_path)
     if existing is None:
         merged = incoming
     else:
-        touched = incoming.select(BUCKET).distinct()
-        stored = existing.join(touched, BUCKET, "left_semi")
+        stored = stored_rows(existing, touched_buckets(incoming))
         kept = stored.join(incoming.select(*keys).distinct(), keys, "left_anti").select(*columns, BUCKET)
         merged = kept.unionByName(incoming.select(*columns, BUCKET)).checkpoint(eager=True)
     (

@@ -23,7 +23,7 @@ from panelkit.functions.parse import nan_to_null
 from panelkit.operators.resample import resample_ticks_weekly
 from panelkit.operators.signal import backtest
 from panelkit.sources.flows import keyed_flows, latest_flow_revisions
-from panelkit.sources.merge import merge_latest, replace_keys
+from panelkit.sources.merge import merge_latest, replace_keys, stored_rows, touched_buckets, with_bucket
 from panelkit.sources.ticks import TICK_COLUMNS
 
 
@@ -107,7 +107,9 @@ def weekly_tick_bars(spark: SparkSession, ticks: DataFrame, paths: StreamPaths)
             .parquet(paths.store)
         )
         touched = prints.select("symbol", "bar_date").distinct()
-        stored = spark.read.parquet(paths.store).join(touched.select("bar_date").distinct(), "bar_date", "left_semi")
+        # The batch's weeks (bounded by the calendar): read only those store folders.
+        weeks = [r[0] for r in touched.select("bar_date").distinct().collect()]
+        stored = spark.read.parquet(paths.store).where(F.col("bar_date").isin(weeks))
         affected = stored.join(touched, ["symbol", "bar_date"], "left_semi").select(*TICK_COLUMNS)
         bars = resample_ticks_weekly(affected.dropDuplicates(["tick_id"]))
         replace_keys(spark, paths.table, bars.select(*BAR_COLUMNS), ["symbol", "bar_date"])
@@ -148,9 +150,12 @@ def forecast_positions(spark: SparkSession, forecasts: DataFrame, returns: DataF
             "series", F.col("forecast_date").alias("date"), "made_at", "forecast_id",
             nan_to_null(F.col("predicted_return")).alias("predicted_return"),
         )
-        merge_latest(spark, paths.store, issued, ["series", "date"], _kept_winners)
+        merge_latest(spark, paths.store, issued, ["series", "date"], _kept_winners, bucket_keys=["series"])
         touched = issued.select("series").distinct()
-        kept = spark.read.parquet(paths.store).select(*KEPT_COLUMNS).join(touched, "series", "left_semi")
+        # Kept forecasts are bucketed by series: read only the touched series' buckets.
+        buckets = touched_buckets(with_bucket(touched, ["series"]))
+        kept = stored_rows(spark.read.parquet(paths.store), buckets).select(*KEPT_COLUMNS).join(
+            touched, "series", "left_semi")
         signals = kept.where(F.col("predicted_return").isNotNull()).select("series", "date", "predicted_return").join(
             returns.join(touched, "series", "left_semi"), ["series", "date"]
         )
