@@ -256,8 +256,14 @@ def feature_rows(spark: SparkSession, folder: str, fill_scope: str = "global") -
 
 
 def build_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature table, written to the workspace (replacing any earlier one) and read back."""
-    return _store(feature_rows(spark, folder), "features")
+    """The feature table, written to the workspace and read back.
+
+    Also stores the row and future-row counts per series (the rows awaiting
+    a target), computed from the stored table.
+    """
+    stored = _store(feature_rows(spark, folder), "features")
+    _store(R.panel_counts(stored), "feature_counts")
+    return stored
 
 
 def fill_features_by_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,7 +424,9 @@ def backtest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Backtest of the boosted model's stored forecasts; detail and portfolio written."""
     detail_path = scratch_path(spark, "forecast_backtest")
     portfolio_path = scratch_path(spark, "forecast_portfolio")
-    ST.write_backtest_outputs(_forecast_backtest(spark, folder), detail_path, portfolio_path)
+    finals, portfolio_final = ST.write_backtest_outputs(_forecast_backtest(spark, folder), detail_path, portfolio_path)
+    _store(finals, "forecast_final_equity")
+    _store(portfolio_final, "forecast_final_portfolio")
     return spark.read.parquet(detail_path)
 
 
