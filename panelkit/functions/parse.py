@@ -44,3 +44,9 @@ def nan_to_null(col: Column) -> Column:
 def category_key(col: Column) -> Column:
     """Matching key for category and series names: trimmed and lower-cased."""
     return F.lower(strip_text(col))
+
+
+def parse_dates(col: Column, strict: bool) -> Column:
+    """Text to DATE.  ``strict`` raises on an unreadable value (ANSI cast), otherwise NULL."""
+    text = strip_text(col)
+    return text.cast("date") if strict else parse_iso_date(col)

@@ -75,3 +75,18 @@ def to_wide(panel: DataFrame, metrics: list[str], series_values: list[str] | Non
         for s in series_values
     ]
     return panel.groupBy(date).agg(*aggs).orderBy(date)
+
+
+# Substring renames of wide column names; the first matching rule wins.
+METRIC_RENAMES = [("return_1w", "r_1w"), ("flow_pressure", "flow")]
+
+
+def rename_metrics(df: DataFrame, rules: list[tuple[str, str]] = METRIC_RENAMES) -> DataFrame:
+    """Rename columns by substring, the first matching rule per column winning (schema only)."""
+    mapping = {}
+    for name in df.columns:
+        for old, new in rules:
+            if old in name:
+                mapping[name] = name.replace(old, new)
+                break
+    return df.withColumnsRenamed(mapping) if mapping else df

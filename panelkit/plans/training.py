@@ -47,6 +47,15 @@ def train_models(features: DataFrame, model_dir: str | None = None, max_rounds:
     return TrainedModels(linear, linear_model, boosted, rows)
 
 
+def score_by_name(features: DataFrame, trained: TrainedModels, name: str = BOOSTED_TREES) -> DataFrame:
+    """Score feature rows with the named model (``elastic_net`` or ``boosted_trees``)."""
+    if name == ELASTIC_NET:
+        return M.score_linear(features, trained.linear)
+    if name == BOOSTED_TREES:
+        return M.score_features_with(features, trained.boosted.model)
+    raise ValueError(f"unknown model: {name}")
+
+
 def model_summary(spark: SparkSession, trained: TrainedModels) -> DataFrame:
     """One row per model: training rows, rounds and the final validation RMSE of boosting."""
     rows = [

@@ -64,3 +64,8 @@ def price_points(raw: DataFrame) -> DataFrame:
     """
     typed = coerce_prices(raw).where(F.col("price_date").isNotNull())
     return typed.groupBy("series", F.col("price_date").alias("date")).agg(F.avg("price").alias("price"))
+
+
+def coerce_numeric(df: DataFrame, col: str) -> DataFrame:
+    """Replace a text column by its strict decimal value (NULL when unreadable)."""
+    return df.withColumn(col, parse_decimal(F.col(col)))
