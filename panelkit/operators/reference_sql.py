@@ -62,7 +62,7 @@ WEEKLY_SYMBOL_RETURNS = f"""
 WITH w AS ({RESAMPLE_QUOTES_WEEKLY}),
 l AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY week_date) AS prev,
              row_number() OVER (PARTITION BY symbol ORDER BY week_date) AS k FROM w)
-SELECT symbol, week_date, close, days,
+SELECT symbol, week_date, close,
        CASE WHEN k = 1 THEN 0.0 WHEN prev = 0 AND close = 0 THEN 0.0 WHEN prev = 0 THEN NULL
             ELSE close / prev - 1 END AS r_1w
 FROM l

@@ -175,7 +175,8 @@ def resample_quotes_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_symbol_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Week-over-week returns of every vendor symbol's weekly closes."""
-    return bar_returns(resample_quotes_weekly_job(spark, folder), "symbol", "week_date", "close")
+    weekly = resample_quotes_weekly_job(spark, folder).select("symbol", "week_date", "close")
+    return bar_returns(weekly, "symbol", "week_date", "close")
 
 
 # ---- as-of attachments --------------------------------------------------------
