@@ -37,6 +37,18 @@ r AS (SELECT *, row_number() OVER (PARTITION BY symbol, bar_date ORDER BY ts DES
 SELECT symbol, bar_date, price AS value, high, low, prints FROM r WHERE rn = 1
 """
 
+# Realized volatility of print-to-print log returns per symbol and weekday cut-off bar.
+REALIZED_VOLATILITY_DAILY = f"""
+WITH p AS (SELECT symbol, tick_id, ts, price,
+                  CASE isodow(session_day) WHEN 6 THEN session_day + 2 WHEN 7 THEN session_day + 1
+                       ELSE session_day END AS bar_date
+           FROM ({_VALID_PRINTS}) AS v WHERE price > 0),
+r AS (SELECT *, ln(price / lag(price) OVER (PARTITION BY symbol, bar_date ORDER BY ts, tick_id)) AS ret FROM p)
+SELECT symbol, bar_date, count(*) AS prints, count(ret) AS returns,
+       CASE WHEN count(ret) > 0 THEN sqrt(sum(ret * ret)) END AS realized_vol
+FROM r GROUP BY symbol, bar_date
+"""
+
 _CURRENT_WITH_CLOSE = f"SELECT * FROM ({LATEST_QUOTE_REVISIONS}) AS c WHERE close IS NOT NULL"
 
 # Friday-ending weekly closes of current vendor bars.

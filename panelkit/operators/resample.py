@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.calendar import daily_bar_date, month_ending, week_ending, weekly_bar_date
 from panelkit.functions.stats import simple_return
+from panelkit.operators.scan import ordered_scan
 
 
 def _valid_prints(ticks: DataFrame) -> DataFrame:
@@ -69,3 +70,29 @@ def bar_returns(bars: DataFrame, key: str = "symbol", date: str = "week_date", p
     prev = F.lag(price).over(Window.partitionBy(key).orderBy(date))
     first = F.row_number().over(Window.partitionBy(key).orderBy(date)) == 1
     return bars.withColumn(out, F.when(first, F.lit(0.0)).otherwise(simple_return(F.col(price), prev)))
+
+
+def realized_volatility_daily(deduped: DataFrame, cutoff: str = "15:30") -> DataFrame:
+    """Per symbol and weekday cut-off bar: prints, print-to-print returns and realized volatility.
+
+    Returns are ``ln(p / previous p)`` between consecutive prints of the same
+    bar in ``(ts, tick_id)`` order, over prints with a positive price;
+    ``realized_vol`` is the square root of the sum of squared returns (NULL
+    for a bar with a single print).  Each print's predecessor comes from the
+    parallel ordered scan over ``(symbol, bar_date, ts, tick_id)``, so a
+    symbol-day holding a large share of all prints is still split across
+    tasks; the sums are then a partial-aggregating group-by.
+    """
+    prints = _valid_prints(deduped).where(F.col("price") > 0).select(
+        "symbol", daily_bar_date(F.col("ts"), cutoff).alias("bar_date"), "ts", "tick_id", "price"
+    )
+    marked = prints.withColumn("_mark", F.struct("symbol", "bar_date", "price"))
+    scanned = ordered_scan(marked, ["symbol", "bar_date", "ts", "tick_id"], {"_prev": ("last", "_mark")},
+                           inclusive=False)
+    same_bar = (F.col("_prev.symbol") == F.col("symbol")) & (F.col("_prev.bar_date") == F.col("bar_date"))
+    ret = F.when(same_bar, F.log(F.col("price") / F.col("_prev.price")))
+    return scanned.withColumn("_r", ret).groupBy("symbol", "bar_date").agg(
+        F.count(F.lit(1)).alias("prints"),
+        F.count("_r").alias("returns"),
+        F.when(F.count("_r") > 0, F.sqrt(F.sum(F.col("_r") * F.col("_r")))).alias("realized_vol"),
+    )

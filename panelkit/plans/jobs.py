@@ -20,6 +20,7 @@ from panelkit.operators.rank import head_rows, latest_per_key, tail_rows, top_k_
 from panelkit.operators.reshape import melt_wide, pivot_metrics
 from panelkit.operators.resample import (
     bar_returns,
+    realized_volatility_daily as realized_volatility_daily_op,
     resample_quotes_monthly,
     resample_quotes_weekly,
     resample_ticks_daily,
@@ -163,6 +164,11 @@ def resample_ticks_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     return resample_ticks_daily(dedupe_ticks_op(_read(spark, folder, "ticks")))
 
 
+def realized_volatility_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Realized volatility of print-to-print returns per symbol and cut-off day."""
+    return realized_volatility_daily_op(dedupe_ticks_op(_read(spark, folder, "ticks")))
+
+
 def resample_quotes_weekly_job(spark: SparkSession, folder: str) -> DataFrame:
     """Friday-ending weekly closes of current vendor bars."""
     return resample_quotes_weekly(latest_quote_revisions_op(_read(spark, folder, "quotes")))

@@ -71,6 +71,7 @@ CASES = [
     ("forecast_accuracy_by_model", J.forecast_accuracy_by_model, PLANS.FORECAST_ACCURACY_BY_MODEL),
     ("portfolio_drawdown", J.portfolio_drawdown, PLANS.PORTFOLIO_DRAWDOWN),
     ("flow_revision_report", J.flow_revision_report, SRC.FLOW_REVISION_REPORT),
+    ("realized_volatility_daily", J.realized_volatility_daily, OPS.REALIZED_VOLATILITY_DAILY),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
