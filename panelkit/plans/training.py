@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators import models as M
 from panelkit.operators.rank import head_rows, tail_rows
-from panelkit.operators.reports import equal_weight_portfolio, prediction_correlation
+from panelkit.operators.reports import prediction_correlation
 from panelkit.operators.signal import backtest, detail_columns
 from panelkit.plans.panel import feature_table, weekly_panel
 from panelkit.sources import schemas
@@ -168,6 +168,3 @@ def dashboard_report(features: DataFrame, forecaster: M.LinearForecaster, portfo
     )
     return preview.unionByName(coefficients).unionByName(recent).unionByName(corr).unionByName(curve)
 
-
-def portfolio_of(detail: DataFrame) -> DataFrame:
-    return equal_weight_portfolio(detail)
