@@ -16,7 +16,13 @@ from panelkit.functions.stats import simple_return
 from panelkit.operators.scan import ordered_scan
 
 
-def _valid_prints(ticks: DataFrame) -> DataFrame:
+def valid_prints(ticks: DataFrame) -> DataFrame:
+    """Prints with a usable price (not NULL, not NaN).
+
+    Copies of a print are identical, so this filter may run before the
+    de-duplication as well as after it; running it first keeps unusable
+    prints out of the de-duplication shuffle.
+    """
     return ticks.where(F.col("price").isNotNull() & ~F.isnan("price"))
 
 
@@ -27,7 +33,7 @@ def resample_ticks_weekly(deduped: DataFrame, weekday: str = "FRI", cutoff: str
     with the latest ``ts`` (ties to the larger ``tick_id``), its time and
     the number of prints.  Prints after the cut-off join the next bar.
     """
-    prints = _valid_prints(deduped).withColumn("bar_date", weekly_bar_date(F.col("ts"), weekday, cutoff))
+    prints = valid_prints(deduped).withColumn("bar_date", weekly_bar_date(F.col("ts"), weekday, cutoff))
     last = F.max(F.struct("ts", "tick_id", "price")).alias("_last")
     return prints.groupBy("symbol", "bar_date").agg(last, F.count(F.lit(1)).alias("prints")).select(
         "symbol", "bar_date", F.col("_last.price").alias("value"), F.col("_last.ts").alias("last_ts"), "prints"
@@ -39,7 +45,7 @@ def resample_ticks_daily(deduped: DataFrame, cutoff: str = "15:30") -> DataFrame
 
     Prints after the cut-off join the next weekday's bar (Friday's join Monday's).
     """
-    prints = _valid_prints(deduped).withColumn("bar_date", daily_bar_date(F.col("ts"), cutoff))
+    prints = valid_prints(deduped).withColumn("bar_date", daily_bar_date(F.col("ts"), cutoff))
     last = F.max(F.struct("ts", "tick_id", "price")).alias("_last")
     return prints.groupBy("symbol", "bar_date").agg(
         last, F.max("price").alias("high"), F.min("price").alias("low"), F.count(F.lit(1)).alias("prints")
@@ -83,7 +89,7 @@ def realized_volatility_daily(deduped: DataFrame, cutoff: str = "15:30") -> Data
     symbol-day holding a large share of all prints is still split across
     tasks; the sums are then a partial-aggregating group-by.
     """
-    prints = _valid_prints(deduped).where(F.col("price") > 0).select(
+    prints = valid_prints(deduped).where(F.col("price") > 0).select(
         "symbol", daily_bar_date(F.col("ts"), cutoff).alias("bar_date"), "ts", "tick_id", "price"
     )
     marked = prints.withColumn("_mark", F.struct("symbol", "bar_date", "price"))

@@ -25,6 +25,7 @@ from panelkit.operators.resample import (
     resample_quotes_weekly,
     resample_ticks_daily,
     resample_ticks_weekly,
+    valid_prints,
 )
 from panelkit.operators.windows import forward_target as add_forward_target
 from panelkit.operators.windows import rolling_mean, rolling_volatility, rolling_zscore
@@ -156,17 +157,17 @@ def price_rows_per_series(prices: DataFrame) -> DataFrame:
 
 def resample_ticks_weekly_job(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly bars closing Friday 15:30 from de-duplicated prints."""
-    return resample_ticks_weekly(dedupe_ticks_op(_read(spark, folder, "ticks")))
+    return resample_ticks_weekly(dedupe_ticks_op(valid_prints(_read(spark, folder, "ticks"))))
 
 
 def resample_ticks_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     """Weekday bars closing 15:30 from de-duplicated prints."""
-    return resample_ticks_daily(dedupe_ticks_op(_read(spark, folder, "ticks")))
+    return resample_ticks_daily(dedupe_ticks_op(valid_prints(_read(spark, folder, "ticks"))))
 
 
 def realized_volatility_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Realized volatility of print-to-print returns per symbol and cut-off day."""
-    return realized_volatility_daily_op(dedupe_ticks_op(_read(spark, folder, "ticks")))
+    return realized_volatility_daily_op(dedupe_ticks_op(valid_prints(_read(spark, folder, "ticks"))))
 
 
 def resample_quotes_weekly_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,7 +206,7 @@ def attach_flows_as_published_job(spark: SparkSession, folder: str) -> DataFrame
 def attach_vol_index(spark: SparkSession, folder: str) -> DataFrame:
     """Latest weekly volatility-index level at or before each price date."""
     ticks = _read(spark, folder, "ticks").where(F.col("symbol") == F.lit(VOL_INDEX_SYMBOL))
-    bars = resample_ticks_weekly(dedupe_ticks_op(ticks))
+    bars = resample_ticks_weekly(dedupe_ticks_op(valid_prints(ticks)))
     return attach_latest_bar(_price_pairs(spark, folder), bars)
 
 
@@ -240,6 +241,7 @@ def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_panel_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly panel ``(date, series, price, flow, r_1w)`` without writing it."""
     return P.weekly_panel(_prices(spark, folder), _flows(spark, folder))
 
 
@@ -259,6 +261,7 @@ def export_wide_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_rows(spark: SparkSession, folder: str, fill_scope: str = "global") -> DataFrame:
+    """The twelve-column feature table without writing it (``fill_scope``: global or series)."""
     return P.feature_table(weekly_panel_table(spark, folder), fill_scope)
 
 
