@@ -28,3 +28,17 @@ def test_appending_later_rows_leaves_earlier_rows_unchanged(spark, sf001):
     full = backtest(signals, band_frame="expanding").select(*DETAIL_COLUMNS).where(F.col("date") <= cut)
     assert early.count() > 0
     assert normalize(spark_rows(early), 12) == normalize(spark_rows(full), 12)
+
+
+def test_strategy_invariants(spark, sf001):
+    from panelkit.operators.reports import equal_weight_portfolio
+
+    detail = backtest(_signals(spark, sf001))
+    assert {r.turnover for r in detail.select("turnover").distinct().collect()} <= {0.0, 1.0}
+    rows = detail.select("series", "date", "high_watermark").orderBy("series", "date").collect()
+    for prev, cur in zip(rows, rows[1:]):
+        if prev.series == cur.series:
+            assert cur.high_watermark >= prev.high_watermark
+    curve = equal_weight_portfolio(detail).orderBy("date").collect()
+    assert all(b.high_watermark >= a.high_watermark for a, b in zip(curve, curve[1:]))
+    assert all(r.high_watermark >= r.equity_avg for r in curve)
