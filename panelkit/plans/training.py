@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -83,56 +84,68 @@ def _manifest_path(root: str, stage: str) -> str:
     return f"{root}/_stages/{stage}"
 
 
-def _completed(spark: SparkSession, root: str, stage: str) -> int | None:
+def stage_manifest(spark: SparkSession, root: str, stage: str):
+    """``(rows_out, path)`` of a completed stage, or ``None``."""
     try:
         row = spark.read.json(_manifest_path(root, stage)).first()
     except AnalysisException:
         return None
-    return None if row is None else int(row["rows_out"])
+    return None if row is None else (int(row["rows_out"]), row["path"])
 
 
-def _mark(spark: SparkSession, root: str, stage: str, rows_out: int) -> None:
-    # Spark's commit protocol publishes the manifest only once its write job
-    # succeeds, so a manifest that can be read marks a complete stage.
-    spark.createDataFrame([(stage, rows_out)], "stage string, rows_out bigint").coalesce(1).write.mode(
+def _publish(spark: SparkSession, root: str, stage: str, rows_out: int, path: str) -> None:
+    # The stage wrote its output to a fresh folder; this manifest names it.
+    # Spark's commit protocol makes the manifest readable only once its write
+    # succeeds, so publishing the manifest is the atomic step: readers see
+    # either the previous output or the complete new one.
+    spark.createDataFrame([(stage, rows_out, path)], "stage string, rows_out bigint, path string").coalesce(1).write.mode(
         "overwrite"
     ).json(_manifest_path(root, stage))
 
 
+def stage_output(spark: SparkSession, root: str, stage: str) -> str:
+    """Folder holding a completed stage's output."""
+    found = stage_manifest(spark, root, stage)
+    if found is None:
+        raise FileNotFoundError(f"stage {stage} has no complete output under {root}")
+    return found[1]
+
+
 def run_all_stages(spark: SparkSession, prices_path: str, flows_path: str, root: str,
                    max_rounds: int = 200, stop_after: str | None = None) -> DataFrame:
     """Run panel, features, models and backtest in order under ``root``.
 
-    Each stage reads what the previous one wrote.  A stage whose manifest
-    exists is skipped, so a rerun after a stop resumes at the first
-    incomplete stage; a failing stage raises and later stages do not run.
-    ``stop_after`` ends the run early after the named stage.  Returns
+    Each stage reads what the previous one published.  A stage writes to a
+    fresh folder and is published by its manifest, so a stage is either
+    complete or absent; a rerun skips published stages and resumes at the
+    first unpublished one; a failing stage raises and later stages do not
+    run.  ``stop_after`` ends the run early after the named stage.  Returns
     ``(stage, rows_out)`` for the completed stages.
     """
-    panel_path, features_path = f"{root}/panel", f"{root}/features"
-    models_path, backtest_path = f"{root}/models", f"{root}/backtest"
     for stage in STAGES:
-        if _completed(spark, root, stage) is None:
+        if stage_manifest(spark, root, stage) is None:
+            out = f"{root}/{stage}-{uuid.uuid4().hex[:12]}"
             if stage == "panel":
                 prices = read_table(spark, prices_path, schema=schemas.INDEX_PRICES)
                 flows = read_table(spark, flows_path, schema=schemas.FUND_FLOWS)
-                write_parquet(weekly_panel(prices, flows), panel_path)
-                rows = spark.read.parquet(panel_path).count()
+                write_parquet(weekly_panel(prices, flows), out)
+                rows = spark.read.parquet(out).count()
             elif stage == "features":
-                write_parquet(feature_table(spark.read.parquet(panel_path)), features_path)
-                rows = spark.read.parquet(features_path).count()
+                write_parquet(feature_table(spark.read.parquet(stage_output(spark, root, "panel"))), out)
+                rows = spark.read.parquet(out).count()
             elif stage == "models":
-                train_models(spark.read.parquet(features_path), models_path, max_rounds)
+                train_models(spark.read.parquet(stage_output(spark, root, "features")), out, max_rounds)
                 rows = 2
             else:
-                model = M.load_boosted(f"{models_path}/{BOOSTED_TREES}")
-                write_parquet(backtest_features(spark.read.parquet(features_path), model), backtest_path)
-                rows = spark.read.parquet(backtest_path).count()
-            _mark(spark, root, stage, rows)
+                model = M.load_boosted(f"{stage_output(spark, root, 'models')}/{BOOSTED_TREES}")
+                features = spark.read.parquet(stage_output(spark, root, "features"))
+                write_parquet(backtest_features(features, model), out)
+                rows = spark.read.parquet(out).count()
+            _publish(spark, root, stage, rows, out)
         if stage == stop_after:
             break
-    done = [(s, _completed(spark, root, s)) for s in STAGES]
-    return spark.createDataFrame([(s, r) for s, r in done if r is not None], "stage string, rows_out bigint")
+    done = [(s, stage_manifest(spark, root, s)) for s in STAGES]
+    return spark.createDataFrame([(s, m[0]) for s, m in done if m is not None], "stage string, rows_out bigint")
 
 
 def dashboard_report(features: DataFrame, forecaster: M.LinearForecaster, portfolio: DataFrame,
