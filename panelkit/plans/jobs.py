@@ -47,6 +47,7 @@ from panelkit.sources.quotes import normalize_quotes as normalize_quotes_op
 from panelkit.sources.quotes import pick_price_source as pick_price_source_op
 from panelkit.sources.quotes import series_coverage as series_coverage_op
 from panelkit.sources.tables import load, write_parquet
+from panelkit.sources.ticks import BAR_INPUT_COLUMNS
 from panelkit.sources.ticks import approx_active_symbols as approx_active_symbols_op
 from panelkit.sources.ticks import dedupe_ticks as dedupe_ticks_op
 from panelkit.sources.ticks import late_tick_counts as late_tick_counts_op
@@ -157,17 +158,17 @@ def price_rows_per_series(prices: DataFrame) -> DataFrame:
 
 def resample_ticks_weekly_job(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly bars closing Friday 15:30 from de-duplicated prints."""
-    return resample_ticks_weekly(dedupe_ticks_op(valid_prints(_read(spark, folder, "ticks"))))
+    return resample_ticks_weekly(dedupe_ticks_op(valid_prints(_read(spark, folder, "ticks")), BAR_INPUT_COLUMNS))
 
 
 def resample_ticks_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     """Weekday bars closing 15:30 from de-duplicated prints."""
-    return resample_ticks_daily(dedupe_ticks_op(valid_prints(_read(spark, folder, "ticks"))))
+    return resample_ticks_daily(dedupe_ticks_op(valid_prints(_read(spark, folder, "ticks")), BAR_INPUT_COLUMNS))
 
 
 def realized_volatility_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Realized volatility of print-to-print returns per symbol and cut-off day."""
-    return realized_volatility_daily_op(dedupe_ticks_op(valid_prints(_read(spark, folder, "ticks"))))
+    return realized_volatility_daily_op(dedupe_ticks_op(valid_prints(_read(spark, folder, "ticks")), BAR_INPUT_COLUMNS))
 
 
 def resample_quotes_weekly_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +207,7 @@ def attach_flows_as_published_job(spark: SparkSession, folder: str) -> DataFrame
 def attach_vol_index(spark: SparkSession, folder: str) -> DataFrame:
     """Latest weekly volatility-index level at or before each price date."""
     ticks = _read(spark, folder, "ticks").where(F.col("symbol") == F.lit(VOL_INDEX_SYMBOL))
-    bars = resample_ticks_weekly(dedupe_ticks_op(valid_prints(ticks)))
+    bars = resample_ticks_weekly(dedupe_ticks_op(valid_prints(ticks), BAR_INPUT_COLUMNS))
     return attach_latest_bar(_price_pairs(spark, folder), bars)
 
 

@@ -24,7 +24,7 @@ from panelkit.operators.resample import resample_ticks_weekly
 from panelkit.operators.signal import backtest
 from panelkit.sources.flows import keyed_flows, latest_flow_revisions
 from panelkit.sources.merge import merge_latest, replace_keys, stored_rows, touched_buckets, with_bucket
-from panelkit.sources.ticks import TICK_COLUMNS
+from panelkit.sources.ticks import TICK_COLUMNS, dedupe_ticks
 
 
 @dataclass(frozen=True)
@@ -111,7 +111,7 @@ def weekly_tick_bars(spark: SparkSession, ticks: DataFrame, paths: StreamPaths)
         weeks = [r[0] for r in touched.select("bar_date").distinct().collect()]
         stored = spark.read.parquet(paths.store).where(F.col("bar_date").isin(weeks))
         affected = stored.join(touched, ["symbol", "bar_date"], "left_semi").select(*TICK_COLUMNS)
-        bars = resample_ticks_weekly(affected.dropDuplicates(["tick_id"]))
+        bars = resample_ticks_weekly(dedupe_ticks(affected))
         replace_keys(spark, paths.table, bars.select(*BAR_COLUMNS), ["symbol", "bar_date"])
 
     run_until_caught_up(ticks, apply, paths.checkpoint, "weekly_tick_bars")
