@@ -146,6 +146,7 @@ def test_compound_skips_missing_returns(spark):
 
 
 def test_source_choice_takes_whole_history(spark):
+    # Made-up symbols and bars for the test.
     quotes = [("S1", day(0), 1.0, dt.datetime(2024, 1, 6))] + [
         ("S2", day(i), float(i), dt.datetime(2024, 1, 6)) for i in range(100)]
     q = spark.createDataFrame(quotes, "symbol string, bar_date date, close double, as_of timestamp_ntz")
