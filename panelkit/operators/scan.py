@@ -64,13 +64,18 @@ def _carry_over_blocks(kind: str, col: Column, window) -> Column:
 
 
 def ordered_scan(df: DataFrame, order_cols: list[str], specs: dict[str, tuple[str, str]],
-                 partitions: int | None = None, inclusive: bool = True) -> DataFrame:
+                 partitions: int | None = None, inclusive: bool = True, input_is_stable: bool = False) -> DataFrame:
     """Add running aggregates over the global order ``order_cols``.
 
     ``specs`` maps an output column to ``(kind, input column)``.  The frame
     is every row up to and including the current one, or only the rows
     before it when ``inclusive`` is false; ``order_cols`` must identify rows
     uniquely for the result to be well defined.
+
+    ``input_is_stable`` says ``df`` is already materialized (a checkpoint or a
+    stored table): its partitions and row order are fixed, so the sampled
+    range bounds are the same every time and the range split need not be
+    materialized again.
     """
     spark = df.sparkSession
     ensure_checkpointing(spark)
@@ -78,11 +83,9 @@ def ordered_scan(df: DataFrame, order_cols: list[str], specs: dict[str, tuple[st
     order = [F.col(c) for c in order_cols]
     # Materialize the range split once: both the local scans and the block
     # totals must see the same ranges.
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .withColumn(_BLOCK, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = df.repartitionByRange(n, *order).withColumn(_BLOCK, F.spark_partition_id())
+    if not input_is_stable:
+        ranged = ranged.checkpoint(eager=True)
     end = 0 if inclusive else -1
     local_window = Window.partitionBy(_BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     local = ranged.select(

@@ -138,6 +138,7 @@ def fill_across_series(df: DataFrame, cols: list[str], series: str = "series", d
         [series],
         {f"_carry_{c}": ("last", f"_last_{c}") for c in cols},
         inclusive=False,
+        input_is_stable=True,
     ).select(series, *[F.col(f"_carry_{c}") for c in cols])
     # Gaps before the table's first value take that first value: one row.
     first_values = summary.agg(

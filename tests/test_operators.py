@@ -63,14 +63,17 @@ def test_ema_matches_the_recursion_on_long_series(spark, span):
         assert abs(y - got[i]) < 1e-12
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 8])
-def test_ordered_scan_matches_a_sequential_pass(spark, partitions):
+@pytest.mark.parametrize("partitions,stable", [(1, False), (3, False), (8, False), (8, True)])
+def test_ordered_scan_matches_a_sequential_pass(spark, partitions, stable):
     rng = random.Random(partitions)
     vals = [None if rng.random() < 0.3 else rng.uniform(-5, 5) for _ in range(500)]
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "k long, v double")
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "k long, v double").repartition(5)
+    if stable:
+        df = df.checkpoint(eager=True)
     out = ordered_scan(df, ["k"], {"last": ("last", "v"), "mx": ("max", "v"), "n": ("count", "v")},
-                       partitions=partitions).orderBy("k").collect()
-    excl = ordered_scan(df, ["k"], {"prev": ("last", "v")}, partitions=partitions, inclusive=False).orderBy("k").collect()
+                       partitions=partitions, input_is_stable=stable).orderBy("k").collect()
+    excl = ordered_scan(df, ["k"], {"prev": ("last", "v")}, partitions=partitions, inclusive=False,
+                        input_is_stable=stable).orderBy("k").collect()
     last, mx, n, prev = None, None, 0, None
     for i, v in enumerate(vals):
         prev = last
