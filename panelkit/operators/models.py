@@ -157,12 +157,14 @@ def stopping_round(curve: list[float], patience: int) -> tuple[int, bool]:
     return best + 1, False
 
 
-def fit_boosted_trees(split: DataFrame, max_rounds: int = 200, rate: float = 0.05, depth: int = 5,
+def fit_boosted_trees(split: DataFrame, max_rounds: int = 200, rate: float = 0.05, depth: int = 4,
                       min_rows: int = 20, patience: int = 20, seed: int = 42,
-                      first_chunk: int = 40) -> BoostedFit:
+                      first_chunk: int = 60) -> BoostedFit:
     """Squared-loss boosted trees with early stopping on the validation rows.
 
-    Trees of depth 5 hold at most 31 leaves.  MLlib has no patience-based
+    MLlib grows trees by depth and has no leaf limit; depth 4 (at most 16
+    leaves) is the deepest setting that keeps every tree within 31 leaves,
+    since depth 5 allows 32.  MLlib has no patience-based
     stopping, so the ensemble is grown in doubling chunks (it is
     deterministic, so a longer fit extends a shorter one), the validation
     RMSE after every round is read with ``evaluateEachIteration``, and the
