@@ -7,11 +7,50 @@ production settings and returns one digest row per record.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelkit.llm import personal_data, secrets
+from panelkit.llm.language import learn_languages, predict_languages
 from panelkit.llm.near_duplicates import near_duplicates
+from panelkit.llm.personal_data import mark_personal_data
+from panelkit.llm.secrets import mark_secrets
+from panelkit.llm.spans import count_plain, joined
 from panelkit.sources.tables import load
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose five-word shingles are at least 85 % similar."""
     return near_duplicates(load(spark, folder, "documents"), width=5, percent=85)
+
+
+def _fold(column: str = "doc_id") -> F.Column:
+    """Fifth of the documents that a row is in; null without an id."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % 5
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, from a model that never saw the held-out fifth of the documents.
+
+    A document without an id counts as held out.
+    """
+    docs = load(spark, folder, "documents")
+    model = learn_languages(docs.where(_fold() != 0))
+    held_out = F.coalesce(_fold() == 0, F.lit(True))
+    return predict_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_accepted")
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, a digest of the plain finds and all spans of personal data for every document."""
+    return _span_digest(mark_personal_data(load(spark, folder, "documents").select("doc_id", "text")), personal_data.KINDS)
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, a digest of the plain finds and all spans of secrets for every document."""
+    return _span_digest(mark_secrets(load(spark, folder, "documents").select("doc_id", "text")), secrets.KINDS)
+
+
+def _span_digest(marked: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    return marked.select(
+        "doc_id", *[count_plain("spans", kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(joined("spans", only_plain=True), 256).alias("base_sha256"), joined("spans", only_plain=False).alias("spans"))
