@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 from panelkit.llm import personal_data, secrets
 from panelkit.llm.language import learn_languages, predict_languages
+from panelkit.llm.mixing import words_taken
 from panelkit.llm.near_duplicates import near_duplicates
+from panelkit.llm.neighbours import nearest_neighbours
+from panelkit.llm.packing import count_words, pack
 from panelkit.llm.personal_data import mark_personal_data
 from panelkit.llm.secrets import mark_secrets
 from panelkit.llm.spans import count_plain, joined
+from panelkit.llm.warc import read_archives, resolve_revisits, write_archives
+from panelkit.session import scratch_path
 from panelkit.sources.tables import load
 
 
@@ -54,3 +59,30 @@ def _span_digest(marked: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     return marked.select(
         "doc_id", *[count_plain("spans", kind).alias(f"n_{kind}") for kind in kinds],
         F.sha2(joined("spans", only_plain=True), 256).alias("base_sha256"), joined("spans", only_plain=False).alias("spans"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives that store each payload once, and read the records back."""
+    path = scratch_path(spark, "archives")
+    write_archives(resolve_revisits(load(spark, folder, "pages")), path)
+    stored_payload = F.col("payload").isNotNull()
+    return read_archives(spark, path).select(
+        "page_id", F.when(stored_payload, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(stored_payload, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", "refers_to", "url")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Length bucket and batch of every document, lengths counted in words."""
+    docs = load(spark, folder, "documents").select("doc_id", count_words().alias("length"))
+    return pack(docs, "length")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all embeddings."""
+    return nearest_neighbours(load(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that the weighted mix of sources takes from every document."""
+    return words_taken(load(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")

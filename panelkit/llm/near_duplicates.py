@@ -45,12 +45,35 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     A text of fewer than ``width`` words has its whole word sequence as its one
     shingle.  A null or blank text has an empty set and links with nothing.
-    Rows with a null ``doc_id`` take part; their own id never names a
-    component, and they are ``kept`` only if nothing else names it.  Repeated
-    rows are returned as often as they occur, with equal values.
+    Rows with a null ``doc_id`` take part, but only name a component that has no
+    other row.  Repeated rows are returned as often as they occur, with equal
+    values.
     """
+    return _components(docs, width, percent).select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of every group of near duplicates, with all columns of ``docs``.
+
+    The document with the smallest ``doc_id`` stays.  Documents without words
+    are in no group and stay; of rows that repeat id and text one stays.
+    """
+    alone = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_hash"))
+    rows = _components(docs, width, percent)
+    first = rows.groupBy("group_id", alone.alias("alone")).agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("kept"))
+    # Neither key is null: -1 stands for a missing id, whose texts still differ by hash.
+    keys = first.select(F.coalesce("kept.doc_id", F.lit(-1)).alias("_id"), F.col("kept.text_hash").alias("_hash"))
+    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_id"), F.xxhash64("text").alias("_hash"), F.struct("*").alias("_row"))
+    return keyed.join(stored(keys.distinct(), "kept"), ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).select("_row.*")
+
+
+def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Every row's id, text hash and set size with ``group_id`` and ``component_id`` of its component; both null for an empty set."""
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     profiles = stored(docs.mapInArrow(_profiler(width), _PROFILE), "profiles")
     classes = stored(
         profiles.where("n_shingles > 0").groupBy("set_id")
@@ -65,20 +88,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             more = _confirmed_links(docs, classes, _cross_blocks(dense, apart), width, percent)
             roots = connected_components(links.union(more))
 
-    named = classes.join(roots, classes.set_id == roots.id, "left").select(
-        "set_id", "first_id", F.coalesce("root", "set_id").alias("root"))
-    linked = named.join(roots.select("root").distinct(), "root", "left_semi")
-    names = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = linked.join(names, "root").select("set_id", "component_id")
-    lone = classes.join(linked.select("set_id"), "set_id", "left_anti").select(
-        "set_id", F.col("first_id").alias("component_id"))
-    return profiles.join(components.union(lone), "set_id", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    named = classes.select("set_id", "first_id").join(roots.withColumnRenamed("id", "set_id"), "set_id", "left") \
+        .withColumn("group_id", F.coalesce("root", "set_id"))
+    names = named.groupBy("group_id").agg(F.min("first_id").alias("component_id"))
+    groups = stored(named.join(names, "group_id").select("set_id", "group_id", "component_id"), "groups")
+    return profiles.where("n_shingles > 0").join(groups, "set_id").select(
+        "doc_id", "text_hash", "n_shingles", "group_id", "component_id",
+    ).union(profiles.where("n_shingles = 0").select(
+        "doc_id", "text_hash", "n_shingles", F.lit(None).cast("binary"), F.lit(None).cast("long")))
 
 
-_PROFILE = "doc_id long, n_shingles long, set_id binary, tokens binary"
+_PROFILE = "doc_id long, text_hash long, n_shingles long, set_id binary, tokens binary"
 
 
 def _profiler(width: int):
@@ -89,9 +109,9 @@ def _profiler(width: int):
             for first, end, flat, offsets in text_blocks(batch.column("text")):
                 sets, sizes = shingle_sets(flat, offsets, width)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id")[first:end].cast(pa.int64()), pa.array(sizes, pa.int64()),
+                    batch.column("doc_id")[first:end].cast(pa.int64()), batch.column("text_hash")[first:end], pa.array(sizes, pa.int64()),
                     pa.array(set_ids(sets, sizes), pa.binary()), pa.array(_minima(sets, sizes), pa.binary()),
-                ], ["doc_id", "n_shingles", "set_id", "tokens"])
+                ], ["doc_id", "text_hash", "n_shingles", "set_id", "tokens"])
 
     return run
 
@@ -208,7 +228,7 @@ def _confirmed_links(docs: DataFrame, classes: DataFrame, members: DataFrame, wi
     members = stored(members, "members")
     needed = stored(classes.select("set_id", F.col("first_id").alias("doc_id"))
                     .join(members.select("set_id"), "set_id", "left_semi").select("doc_id").distinct(), "needed")
-    # eqNullSafe keeps classes whose only documents have no id.
+    # A null id must match too: a class can have only documents without one.
     found = docs.join(needed, docs.doc_id.eqNullSafe(needed.doc_id), "left_semi")
     sets = found.mapInArrow(_set_maker(width), "set_id binary, shingles binary").dropDuplicates(["set_id"])
     nodes = members.join(sets, "set_id").repartition("node").sortWithinPartitions("node")
