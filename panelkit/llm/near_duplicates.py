@@ -31,6 +31,8 @@ FUNCTIONS = TREES + POOL * LEVELS
 # Largest node that is compared exhaustively, and the share of a node that
 # agrees on a further token from which on the node counts as near copies.
 NODE_SIZE, DENSE_SHARE = 256, 0.5
+# Members of a dense node that are compared with as many others at a time.
+CROSS_SIZE = 1024
 
 _MULTIPLIERS = np.random.default_rng(719).integers(1, 2**63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -80,7 +82,7 @@ def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"), F.min("tokens").alias("tokens")), "classes")
 
     members, dense = _branch(spark, classes)
-    links = _confirmed_links(docs, classes, members, width, percent)
+    links = _confirmed_links(docs, classes, _plausible(members, classes, percent), width, percent)
     roots = connected_components(links)
     if dense is not None:
         apart = _apart_from_centre(dense, roots)
@@ -211,18 +213,48 @@ def _apart_from_centre(dense: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _cross_blocks(dense: DataFrame, apart: DataFrame) -> DataFrame:
     """Nodes that together hold every pair of a member apart from the centre and any other member."""
-    half = NODE_SIZE
     counts = apart.groupBy("node").agg(F.count("*").alias("n_apart"))
-    block = F.pmod(F.xxhash64("set_id", "node"), F.expr(f"cast(ceil(n / {half}) as int)"))
-    apart_block = F.pmod(F.xxhash64("node", "set_id"), F.expr(f"cast(ceil(n_apart / {half}) as int)"))
+    block = F.pmod(F.xxhash64("set_id", "node"), F.expr(f"cast(ceil(n / {CROSS_SIZE}) as int)"))
+    apart_block = F.pmod(F.xxhash64("node", "set_id"), F.expr(f"cast(ceil(n_apart / {CROSS_SIZE}) as int)"))
     left = apart.join(counts, "node").select(
-        "node", "set_id", apart_block.alias("i"), F.explode(F.expr(f"sequence(0, cast(ceil(n / {half}) as int) - 1)")).alias("j"))
+        "node", "set_id", apart_block.alias("i"), F.explode(F.expr(f"sequence(0, cast(ceil(n / {CROSS_SIZE}) as int) - 1)")).alias("j"))
     right = dense.join(counts, "node").select(
-        "node", "set_id", F.explode(F.expr(f"sequence(0, cast(ceil(n_apart / {half}) as int) - 1)")).alias("i"), block.alias("j"))
+        "node", "set_id", F.explode(F.expr(f"sequence(0, cast(ceil(n_apart / {CROSS_SIZE}) as int) - 1)")).alias("i"), block.alias("j"))
     key = F.xxhash64("node", F.col("i").cast("long"), F.col("j").cast("long")).alias("node")
     return left.select(key, "set_id").union(right.select(key, "set_id")).distinct()
 
 
+def _plausible(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Members that agree with another member of their node on nearly as many tokens as similar ones would.
+
+    The full sets of all others, which share a common passage and little else,
+    then need not be moved.  The margin is 4.5 standard deviations.
+    """
+    share = percent / 100
+    least = FUNCTIONS * share - 4.5 * (FUNCTIONS * share * (1 - share)) ** 0.5
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, ids = [], []
+        for group in sorted_groups(batches, "node"):
+            if group.num_rows < 2:
+                continue
+            tokens = np.frombuffer(b"".join(group["tokens"].to_pylist()), np.uint32).reshape(-1, FUNCTIONS)
+            same = np.zeros((len(tokens), len(tokens)), np.uint8)
+            for column in np.ascontiguousarray(tokens.T):
+                same += column[:, None] == column
+            np.fill_diagonal(same, 0)
+            keep = np.flatnonzero(same.max(1) >= least)
+            nodes += group["node"].take(keep).to_pylist()
+            ids += group["set_id"].take(keep).to_pylist()
+            if len(ids) >= 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(ids, pa.binary())], ["node", "set_id"])
+                nodes, ids = [], []
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(ids, pa.binary())], ["node", "set_id"])
+
+    rows = members.join(classes.select("set_id", "tokens"), "set_id").repartition("node").sortWithinPartitions("node")
+    return rows.mapInArrow(run, "node long, set_id binary")
+
+
 def _confirmed_links(docs: DataFrame, classes: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Compare each node's members on full sets; returns links ``a``, ``b`` that connect what is similar."""
     members = stored(members, "members")
