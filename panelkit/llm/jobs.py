@@ -18,6 +18,7 @@ from panelkit.llm.packing import count_words, pack
 from panelkit.llm.personal_data import mark_personal_data
 from panelkit.llm.secrets import mark_secrets
 from panelkit.llm.spans import count_plain, joined
+from panelkit.llm.tables import stored
 from panelkit.llm.warc import read_archives, resolve_revisits, write_archives
 from panelkit.session import scratch_path
 from panelkit.sources.tables import load
@@ -74,8 +75,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Length bucket and batch of every document, lengths counted in words."""
-    docs = load(spark, folder, "documents").select("doc_id", count_words().alias("length"))
-    return pack(docs, "length")
+    lengths = stored(load(spark, folder, "documents").select("doc_id", count_words().alias("length")), "lengths")
+    return pack(lengths, "length")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,8 +65,10 @@ def pack(docs: DataFrame, length: str, order: str = "doc_id", token_budget: int
     kept = F.struct(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) if c == length else c for c in docs.columns])
     docs = docs.select(kept.alias("_row"), F.col(order).alias("_order")).select("*", F.col("_row")[length].alias("_length"))
     boundaries = bucket_boundaries(docs, "_length", buckets)
-    fits = F.filter(F.array(*[F.lit(b).cast("long") for b in boundaries]).cast("array<long>"), lambda b: b >= F.col("_length"))
-    docs = docs.withColumns({"padded_length": F.array_min(fits), "_one": F.lit(1)})
+    steps = F.array(*[F.lit(b).cast("long") for b in boundaries]).cast("array<long>")
+    # Bound to a variable, the length is computed once and not again for each boundary.
+    fitting = F.transform(F.array("_length"), lambda n: F.array_min(F.filter(steps, lambda b: b >= n)))
+    docs = docs.withColumns({"padded_length": F.element_at(fitting, 1), "_one": F.lit(1)})
     room = F.greatest(F.floor(F.lit(token_budget) / F.greatest("padded_length", F.lit(1))), F.lit(1))
     return running_total(docs, "padded_length", "_order", "_one", "_rank").select(
         "_row.*", "padded_length", F.floor(F.col("_rank") / room).cast("long").alias("batch"),
