@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.llm.hashing import text_blocks
+from panelkit.llm.tables import stored
 
 UNDETERMINED = "und"
 BUCKET_BITS = 16
@@ -84,7 +85,8 @@ def learn_languages(labelled: DataFrame, per_language: int = 1000, dimensions: i
     Without any labelled text the model has no language and rejects everything.
     """
     labelled = labelled.select("text", "lang").dropna()
-    share = labelled.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share"))
+    # Stored, the table of shares has a known size, and the texts need not be shuffled by language to join it.
+    share = stored(labelled.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share")), "shares")
     chance = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     sample = labelled.join(share, "lang").where(chance < F.col("share")).select("text", "lang")
     rows = sample.mapInArrow(_count_subwords, "lang string, buckets binary, weights binary").toArrow()
