@@ -98,7 +98,7 @@ def _identifiers(text: str) -> list[Span]:
         if last - first < 7:
             continue
         for m in _IP.finditer(text, first, last):
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+            if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
                 found.append(Span("ip", *m.span(), True))
         for m in _CARD.finditer(text, first, last):
             digits = m[0].replace(" ", "").replace("-", "")
