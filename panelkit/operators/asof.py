@@ -74,15 +74,19 @@ def attach_flows_as_published(pairs: DataFrame, keyed_flows: DataFrame, series:
     answer for every date at once.  Returns ``(series, date, flow_date,
     flow, published_at)``.
     """
-    events = _series_keys(pairs, series).join(keyed_flows, "category_key").select(
+    return carry_published_flow(pairs.select(series, "date"), keyed_flows, ["flow_date", "flow", "published_at"], series)
+
+
+def carry_published_flow(rows: DataFrame, keyed_flows: DataFrame, fields: list[str], series: str = "series") -> DataFrame:
+    """``rows`` (with ``date``) and the ``fields`` of the flow chosen by :func:`attach_flows_as_published`."""
+    events = _series_keys(rows, series).join(keyed_flows, "category_key").select(
         series,
         F.col("published_at").alias("_t"),
         F.struct("flow_date", "published_at", "flow_id", "flow").alias("_payload"),
     )
     # Published exactly at the next midnight is not yet visible: rows sort first.
     end_of_day = F.date_add("date", 1).cast("timestamp_ntz")
-    return carry_latest_event(pairs.select(series, "date"), events, end_of_day,
-                              ["flow_date", "flow", "published_at"], series, events_first=False)
+    return carry_latest_event(rows, events, end_of_day, fields, series, events_first=False)
 
 
 def attach_latest_bar(pairs: DataFrame, bars: DataFrame, bar_date: str = "bar_date", value: str = "value",

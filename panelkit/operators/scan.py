@@ -10,6 +10,7 @@ into the local result.  Supported running aggregates:
 - ``max``: the running maximum
 - ``count``: the running count of non-NULL values (a 1-based row number when
   applied to a column that is never NULL)
+- ``product``: the running product of non-NULL values
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ def _combine(kind: str, local: Column, carry: Column) -> Column:
         return F.greatest(local, carry)  # greatest ignores NULLs
     if kind == "count":
         return local + F.coalesce(carry, F.lit(0))
+    if kind == "product":
+        return F.coalesce(local, F.lit(1.0)) * F.coalesce(carry, F.lit(1.0))
     raise ValueError(f"unknown running aggregate: {kind}")
 
 
@@ -39,6 +42,8 @@ def _running(kind: str, col: Column, window) -> Column:
         return F.max(col).over(window)
     if kind == "count":
         return F.count(col).over(window)
+    if kind == "product":
+        return F.product(col).over(window)
     raise ValueError(f"unknown running aggregate: {kind}")
 
 
@@ -50,6 +55,8 @@ def _block_total(kind: str, col: Column, order: list[Column]) -> Column:
         return F.max(col)
     if kind == "count":
         return F.count(col)
+    if kind == "product":
+        return F.product(col)
     raise ValueError(f"unknown running aggregate: {kind}")
 
 
@@ -60,6 +67,8 @@ def _carry_over_blocks(kind: str, col: Column, window) -> Column:
         return F.max(col).over(window)
     if kind == "count":
         return F.sum(col).over(window)
+    if kind == "product":
+        return F.product(col).over(window)
     raise ValueError(f"unknown running aggregate: {kind}")
 
 

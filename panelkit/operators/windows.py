@@ -17,7 +17,8 @@ from panelkit.operators.scan import ordered_scan
 from panelkit.session import ensure_checkpointing
 
 
-def series_window(series: str = "series", date: str = "date"):
+def series_window(series: str | list[str] = "series", date: str = "date"):
+    """Rows of one series in date order; several key columns keep variants of a series apart."""
     return Window.partitionBy(series).orderBy(date)
 
 

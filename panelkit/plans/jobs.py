@@ -16,6 +16,7 @@ from panelkit.operators import models as M
 from panelkit.operators import reports as R
 from panelkit.operators import signal as S
 from panelkit.operators.asof import attach_flows_as_published, attach_flows_asof, attach_latest_bar, distinct_pairs
+from panelkit.operators.predictive import predictive_power
 from panelkit.operators.rank import head_rows, latest_per_key, tail_rows, top_k_per_group
 from panelkit.operators.reshape import melt_wide, pivot_metrics
 from panelkit.operators.resample import (
@@ -32,6 +33,10 @@ from panelkit.operators.windows import rolling_mean, rolling_volatility, rolling
 from panelkit.plans import panel as P
 from panelkit.plans import strategy as ST
 from panelkit.plans import training as T
+from panelkit.plans.point_in_time import point_in_time_features as point_in_time_features_op
+from panelkit.plans.rotation import rotation_backtest as rotation_backtest_op
+from panelkit.plans.tuning import tune_strategy as tune_strategy_op
+from panelkit.plans.walk_forward import walk_forward_backtest as walk_forward_backtest_op
 from panelkit.session import scratch_path
 from panelkit.sources import schemas
 from panelkit.sources.flows import clean_fund_flows as clean_flows_op
@@ -541,3 +546,32 @@ def forecast_accuracy_by_model(spark: SparkSession, folder: str) -> DataFrame:
     targets = add_forward_target(P.period_returns(_prices(spark, folder))).where(F.col("target").isNotNull())
     pairs = kept.join(targets.select("series", "date", "target"), ["series", "date"])
     return R.forecast_accuracy(pairs)
+
+
+# ---- research ----------------------------------------------------------------------
+
+def feature_predictive_power(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each model feature ranks the series by their next return, date by date."""
+    return predictive_power(P.published_features(_prices(spark, folder), _flows(spark, folder)))
+
+
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Features as known at every Friday 15:30 decision, written and read back."""
+    quotes, preferences = _read(spark, folder, "quotes"), _read(spark, folder, "source_preferences")
+    return _store(point_in_time_features_op(quotes, preferences, _flows(spark, folder)), "point_in_time_features")
+
+
+def rotation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly rotation into the three highest forecasts at 20 basis points cost, written and read back."""
+    return _store(rotation_backtest_op(_read(spark, folder, "forecasts"), _prices(spark, folder)), "rotation_portfolio")
+
+
+def tune_strategy(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth of nine settings of the trading rule on tuning and held-out dates, with the one chosen."""
+    return tune_strategy_op(_prices(spark, folder), _read(spark, folder, "forecasts"))
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Backtest of yearly retrained boosted trees on unseen years; models and detail are written."""
+    detail = walk_forward_backtest_op(_prices(spark, folder), _flows(spark, folder), scratch_path(spark, "walk_forward"))
+    return _store(detail, "walk_forward_backtest")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.operators.asof import carry_latest_event, flow_events
+from panelkit.operators.asof import carry_latest_event, carry_published_flow, flow_events
 from panelkit.operators.reshape import melt_wide, pivot_metrics, to_wide
 from panelkit.operators.windows import add_feature_columns, fill_across_series, fill_within_series, period_return
-from panelkit.sources.flows import clean_fund_flows
+from panelkit.sources.flows import clean_fund_flows, keyed_flows
 from panelkit.sources.landed import price_points
 
 PANEL_COLUMNS = ["date", "series", "price", "flow", "r_1w"]
@@ -34,6 +34,12 @@ def weekly_panel(raw_prices: DataFrame, raw_flows: DataFrame) -> DataFrame:
     return carry_latest_event(returns, events, "date", ["flow"]).select(*PANEL_COLUMNS)
 
 
+def published_features(raw_prices: DataFrame, raw_flows: DataFrame) -> DataFrame:
+    """Unfilled features and true next return, with the flow that was published by the end of each date."""
+    panel = carry_published_flow(period_returns(raw_prices), keyed_flows(raw_flows), ["flow"])
+    return add_feature_columns(panel.select(*PANEL_COLUMNS)).select(*FEATURE_COLUMNS)
+
+
 def feature_table(panel: DataFrame, fill_scope: str = "global") -> DataFrame:
     """The twelve-column feature table from ``(date, series, price, flow, r_1w)``.
 

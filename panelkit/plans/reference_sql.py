@@ -5,8 +5,8 @@ row, so they check the window formulations of the Spark code rather than
 restate them.  Fills over the whole table use plain global windows.
 """
 
-from panelkit.operators.reference_sql import ATTACH_FLOWS_ASOF, KEPT_BOOSTED_FORECASTS
-from panelkit.sources.reference_sql import COERCE_PRICES
+from panelkit.operators.reference_sql import ATTACH_FLOWS_AS_PUBLISHED, ATTACH_FLOWS_ASOF, KEPT_BOOSTED_FORECASTS, TOP_K_PER_DATE
+from panelkit.sources.reference_sql import COERCE_PRICES, PICK_PRICE_SOURCE
 
 # Mean price per series and date, and its one-period return (missing prices carried).
 PERIOD_RETURNS = f"""
@@ -197,7 +197,7 @@ SELECT series, date, r_4w AS x, r_1w FROM ({ROLLING_RETURN_MEANS}) AS m WHERE r_
 """
 
 
-def _strategy_sql(signals_sql: str, band: str, cost: str = "0.001") -> str:
+def _strategy_sql(signals_sql: str, band: str, cost: str = "0.001", span: int = 8, scale: float = 0.5) -> str:
     """Row-by-row strategy: EMA and hysteresis as recursive CTEs."""
     sigma = (
         "stddev_pop(s) OVER (PARTITION BY series)" if band == "whole"
@@ -209,14 +209,14 @@ WITH RECURSIVE sig AS (
 ema(series, rn, s) AS (
   SELECT series, rn, x FROM sig WHERE rn = 1
   UNION ALL
-  SELECT sig.series, sig.rn, (1 - 2.0 / 9) * ema.s + (2.0 / 9) * sig.x
+  SELECT sig.series, sig.rn, (1 - 2.0 / {span + 1}) * ema.s + (2.0 / {span + 1}) * sig.x
   FROM ema JOIN sig ON sig.series = ema.series AND sig.rn = ema.rn + 1),
 smoothed AS (
   SELECT sig.series, sig.date, sig.rn, sig.x, sig.r_1w, ema.s FROM sig JOIN ema USING (series, rn)),
 banded AS (
   SELECT *, {sigma} AS sigma FROM smoothed),
 bounds AS (
-  SELECT *, 0.5 * CASE WHEN sigma IS NULL OR isnan(sigma) OR isinf(sigma) OR sigma = 0 THEN 0.000001 ELSE sigma END AS up
+  SELECT *, {scale} * CASE WHEN sigma IS NULL OR isnan(sigma) OR isinf(sigma) OR sigma = 0 THEN 0.000001 ELSE sigma END AS up
   FROM banded),
 hyst(series, rn, st) AS (
   SELECT series, rn, CASE WHEN s > up THEN 1 WHEN s < -up THEN -1 ELSE 0 END FROM bounds WHERE rn = 1
@@ -353,3 +353,97 @@ SELECT trough.d AS max_drawdown,
        trough.date AS trough_date
 FROM trough
 """
+
+# ---- research -----------------------------------------------------------------------
+
+_PUBLISHED_PANEL = f"""
+SELECT r.date, r.series, f.flow, r.price, r.r_1w
+FROM ({PERIOD_RETURNS}) AS r LEFT JOIN ({ATTACH_FLOWS_AS_PUBLISHED}) AS f ON f.series = r.series AND f.date = r.date
+"""
+
+# Mean over dates of the rank correlation of each feature with the next return.
+FEATURE_PREDICTIVE_POWER = f"""
+WITH raw AS MATERIALIZED ({_RAW_FEATURES.format(panel=_PUBLISHED_PANEL)}),
+long AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, date, round({c}, 5) AS x, round(target, 5) AS y FROM raw WHERE {c} IS NOT NULL AND target IS NOT NULL"
+    for c in ["r_1w", "r_4w", "r_12w", "flow_z", "vol_4w"]) + """),
+ranked AS (
+  SELECT feature, date,
+         rank() OVER (PARTITION BY feature, date ORDER BY x) + (count(*) OVER (PARTITION BY feature, date, x) - 1) / 2.0 AS rx,
+         rank() OVER (PARTITION BY feature, date ORDER BY y) + (count(*) OVER (PARTITION BY feature, date, y) - 1) / 2.0 AS ry
+  FROM long),
+ics AS (SELECT feature, date, corr(rx, ry) AS ic FROM ranked GROUP BY feature, date
+        HAVING count(*) >= 3 AND min(rx) < max(rx) AND min(ry) < max(ry)),
+stats AS (SELECT feature, count(*) AS dates, avg(ic) AS mean_ic, stddev_samp(ic) AS std_ic FROM ics GROUP BY feature)
+SELECT f.feature, coalesce(dates, 0) AS dates, mean_ic, std_ic,
+       CASE WHEN std_ic >= 1e-9 THEN mean_ic / std_ic * sqrt(dates) END AS t_stat
+FROM (SELECT unnest(['r_1w', 'r_4w', 'r_12w', 'flow_z', 'vol_4w']) AS feature) f LEFT JOIN stats USING (feature)
+"""
+
+# Weekly rotation into the three highest forecasts, against holding every forecast series.
+ROTATION_BACKTEST = f"""
+WITH prices AS MATERIALIZED (SELECT series, date, price FROM ({PERIOD_RETURNS}) AS r WHERE price > 0),
+offered AS MATERIALIZED (SELECT series, forecast_date AS date FROM ({KEPT_BOOSTED_FORECASTS}) AS k),
+periods AS (SELECT date, lead(date) OVER (ORDER BY date) AS held_until, lag(date) OVER (ORDER BY date) AS before
+            FROM (SELECT DISTINCT date FROM offered)),
+held AS (SELECT o.series, p.date, p.held_until FROM offered o JOIN periods p USING (date) WHERE held_until IS NOT NULL),
+starts AS (SELECT held.*, prices.price AS p0 FROM held ASOF LEFT JOIN prices ON held.series = prices.series AND held.date >= prices.date),
+ends AS (SELECT starts.*, prices.price AS p1 FROM starts ASOF LEFT JOIN prices
+         ON starts.series = prices.series AND starts.held_until >= prices.date),
+returns AS (SELECT series, date, coalesce(p1 / p0 - 1, 0) AS ret FROM ends),
+picks AS MATERIALIZED (SELECT forecast_date AS date, series, 1.0 / count(*) OVER (PARTITION BY forecast_date) AS w
+                       FROM ({TOP_K_PER_DATE}) AS t),
+both_dates AS (SELECT p.date, k.series, k.w AS now, 0 AS earlier FROM periods p JOIN picks k ON k.date = p.date
+               UNION ALL SELECT p.date, k.series, 0, k.w FROM periods p JOIN picks k ON k.date = p.before),
+turnovers AS (SELECT date, sum(change) AS turnover
+              FROM (SELECT date, series, abs(sum(now) - sum(earlier)) AS change FROM both_dates GROUP BY date, series) GROUP BY date),
+gross AS (SELECT date, avg(ret) AS gross_return FROM returns JOIN picks USING (series, date) GROUP BY date),
+everyone AS (SELECT date, avg(ret) AS r FROM returns GROUP BY date),
+net AS (SELECT date AS forecast_date, held_until, gross_return, turnover, gross_return - 0.002 * turnover AS net_return, r
+        FROM periods JOIN gross USING (date) JOIN turnovers USING (date) JOIN everyone USING (date))
+SELECT forecast_date, held_until, gross_return, turnover, net_return,
+       product(1 + net_return) OVER (ORDER BY forecast_date) AS equity, product(1 + r) OVER (ORDER BY forecast_date) AS benchmark
+FROM net
+"""
+
+# Growth of nine settings of the trading rule before and within the latest fifth of dates.
+TUNE_STRATEGY = "WITH rows AS (" + " UNION ALL ".join(
+    f"SELECT {span} AS span, CAST({scale} AS DOUBLE) AS scale, * FROM ("
+    + _strategy_sql(_SIGNALS, "expanding", span=span, scale=scale) + "SELECT series, date, strategy_return FROM full_detail)"
+    for span in (4, 8, 16) for scale in (0.25, 0.5, 1.0)) + """),
+dates AS (SELECT date, row_number() OVER (ORDER BY date DESC) <= ceil(count(*) OVER () / 5) AS held
+          FROM (SELECT DISTINCT date FROM rows)),
+growth AS (SELECT span, scale, series, held, coalesce(product(1 + strategy_return), 1) AS g FROM rows JOIN dates USING (date) GROUP BY ALL),
+vals AS (SELECT span, scale, avg(g) FILTER (WHERE NOT held) AS tuning_value, avg(g) FILTER (WHERE held) AS holdout_value
+         FROM growth GROUP BY span, scale)
+SELECT span, scale, tuning_value, holdout_value,
+       row_number() OVER (ORDER BY tuning_value >= (SELECT max(tuning_value) FROM vals) * (1 - 1e-9) DESC, span, scale) = 1 AS chosen
+FROM vals
+"""
+
+# Features from what was known at each Friday 15:30, recomputed from the whole history for every Friday.
+POINT_IN_TIME_FEATURES = rf"""
+WITH q AS (SELECT DISTINCT c.series, bar_date, close, as_of, bar_date + CAST((12 - dayofweek(bar_date)) % 7 AS INTEGER) AS week_date
+           FROM ({PICK_PRICE_SOURCE}) AS c JOIN quotes USING (symbol) WHERE bar_date >= DATE '2018-01-01'),
+d AS (SELECT DISTINCT week_date AS decision_date, week_date + INTERVAL '15 hours 30 minutes' AS t FROM q),
+versions AS (SELECT q.*, decision_date,
+                    row_number() OVER (PARTITION BY series, decision_date, bar_date ORDER BY as_of DESC, close DESC NULLS LAST) AS rn
+             FROM d JOIN q ON q.as_of <= d.t),
+bars AS (SELECT series, decision_date, week_date, arg_max(close, bar_date) AS close,
+                lower(regexp_replace(series, '^\s+|\s+$', '', 'g')) AS k
+         FROM versions WHERE rn = 1 AND close IS NOT NULL GROUP BY series, decision_date, week_date),
+flows AS (SELECT lower(regexp_replace(category, '^\s+|\s+$', '', 'g')) AS k, decision_date, flow_date, flow
+          FROM d JOIN fund_flows f ON f.published_at <= d.t WHERE flow IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY k, decision_date, flow_date ORDER BY published_at DESC, flow_id DESC) = 1),
+attached AS (SELECT bars.*, flows.flow FROM bars ASOF LEFT JOIN flows
+             ON bars.k = flows.k AND bars.decision_date = flows.decision_date AND bars.week_date >= flows.flow_date),
+l AS (SELECT *, lag(close) OVER w AS prev, row_number() OVER w AS i FROM attached
+      WINDOW w AS (PARTITION BY series, decision_date ORDER BY week_date)),
+r AS (SELECT *, CASE WHEN i = 1 OR (prev = 0 AND close = 0) THEN 0.0 WHEN prev = 0 THEN NULL ELSE close / prev - 1 END AS r_1w FROM l)
+SELECT decision_date, series, close, flow, r_1w, avg(r_1w) OVER w4 AS r_4w, avg(r_1w) OVER w12 AS r_12w,
+       stddev_samp(r_1w) OVER w4 AS vol_4w, (flow - avg(flow) OVER w12) / (stddev_samp(flow) OVER w12 + 0.000001) AS flow_z
+FROM r
+WINDOW w4 AS (PARTITION BY series, decision_date ORDER BY week_date ROWS BETWEEN 3 PRECEDING AND CURRENT ROW),
+       w12 AS (PARTITION BY series, decision_date ORDER BY week_date ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+QUALIFY week_date = decision_date
+"""

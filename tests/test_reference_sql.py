@@ -72,6 +72,10 @@ CASES = [
     ("portfolio_drawdown", J.portfolio_drawdown, PLANS.PORTFOLIO_DRAWDOWN),
     ("flow_revision_report", J.flow_revision_report, SRC.FLOW_REVISION_REPORT),
     ("realized_volatility_daily", J.realized_volatility_daily, OPS.REALIZED_VOLATILITY_DAILY),
+    ("feature_predictive_power", J.feature_predictive_power, PLANS.FEATURE_PREDICTIVE_POWER),
+    ("rotation_backtest", J.rotation_backtest, PLANS.ROTATION_BACKTEST),
+    ("tune_strategy", J.tune_strategy, PLANS.TUNE_STRATEGY),
+    ("point_in_time_features", J.point_in_time_features, PLANS.POINT_IN_TIME_FEATURES),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
