@@ -16,6 +16,9 @@ from panelkit.operators.windows import series_window
 from panelkit.plans.panel import published_features
 from panelkit.sources.tables import write_parquet
 
+# Training rows of one partition; boosting runs many short jobs, which small partitions would slow down.
+ROWS_PER_PARTITION = 250_000
+
 FORECAST_COLUMNS = "series string, date date, r_1w double, train_rows bigint, predicted_return double"
 
 
@@ -41,7 +44,7 @@ def walk_forward_backtest(raw_prices: DataFrame, raw_flows: DataFrame, root: str
         path = f"{root}/models/{year}"
         # A fixed layout and order of rows keeps the fit independent of later data.
         known = training.where(F.col("next_date") < F.lit(dt.date(year, 1, 1)))
-        split = M.validation_split_by_time(known).repartition(parallelism, "series").sortWithinPartitions("series", "date")
+        split = M.validation_split_by_time(known).repartition(1 + train_rows // ROWS_PER_PARTITION, "series").sortWithinPartitions("series", "date")
         M.save_model(M.fit_boosted_trees(split, first_chunk=25).model, path)
         scored = M.score_features_with(rows.where(F.year("date") == year), M.load_boosted(path))
         return scored.select("series", "date", "r_1w", F.lit(train_rows).cast("bigint").alias("train_rows"), "predicted_return")
