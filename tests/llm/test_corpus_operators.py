@@ -248,3 +248,9 @@ def test_token_counts_across_blocks(spark):
     blocks = spark.createDataFrame([*rows, ("h", 1, None)], "file string, block long, data binary")
     assert sorted(tuple(r) for r in document_token_counts(blocks, 0).collect()) == sorted(expected)
     assert document_token_counts(blocks.limit(0), 0).count() == 0
+
+
+def test_numbers_with_thousands_of_leading_zeros():
+    # Made up for the test.
+    text = "0" * 6000 + "1.2.3.4 and " + "9" * 6000 + ".2.3.4"
+    assert [(s.kind, s.start, s.end) for s in find_personal_data(text)] == [("ip", 0, 6007)]
