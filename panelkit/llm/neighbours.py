@@ -15,10 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.tables import sorted_groups, stored
+from panelkit.llm.tables import sorted_runs, stored
 
 # A leaf with more vectors than this is searched in several parts.
 PART_SIZE = 4096
@@ -146,7 +146,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 20, reca
     held = filed.join(parts, "leaf").withColumn("part", part)
     both = held.select("leaf", "part", "vec_id", "embedding", F.lit(False).alias("asks")).union(
         asked.select("leaf", "part", "vec_id", "embedding", F.lit(True).alias("asks")))
-    both = both.withColumn("place", F.xxhash64("leaf", "part")).repartition("place").sortWithinPartitions("place")
+    both = both.withColumn("place", F.xxhash64("leaf", "part")).repartition("place").sortWithinPartitions("place", "asks")
     return _best(both.mapInArrow(_leaf_searcher(k), _FOUND), k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -215,22 +215,33 @@ def _searcher(query_ids: np.ndarray, queries: np.ndarray, k: int):
 
 
 def _leaf_searcher(k: int):
+    """Search one part of a leaf after the other.
+
+    A part's vectors come first and are held, about ``PART_SIZE`` of them; its
+    queries then stream past, however many there are.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, "place"):
-            asks = group["asks"].to_numpy()
-            ids, vectors, leaves = group["vec_id"].to_numpy(), _matrix(group["embedding"]), group["leaf"].to_numpy()
-            if asks.any() and not asks.all():
-                yield _top(ids[asks], vectors[asks], ids[~asks], vectors[~asks], leaves[~asks], k)
+        place, held = None, []
+        for found, rows in sorted_runs(batches, "place"):
+            if found != place:
+                place, held = found, []
+            n_held = rows.num_rows - rows.column("asks").true_count
+            if n_held:
+                held.append(rows.slice(0, n_held))
+            if n_held < rows.num_rows and held:
+                queries, part = rows.slice(n_held), pa.Table.from_batches(held)
+                yield _top(queries.column("vec_id").to_numpy(), _matrix(queries.column("embedding")),
+                           part["vec_id"].to_numpy(), _matrix(part["embedding"]), part["leaf"].to_numpy(), k)
 
     return run
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
-    """The k best finds of each query over all leaves; every leaf adds at most k."""
-    best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(
-        F.struct((-F.col("score")).alias("worse"), "vec_id", "leaf", "score"))), 1, k).alias("best"))
-    return best.select("query_id", F.posexplode("best").alias("at", "b")).select(
-        "query_id", (F.col("at") + 1).cast("int").alias("rank"), "b.vec_id", "b.score", "b.leaf")
+    """The k best finds of each query over all leaves; Spark drops lower ranks before it shuffles."""
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k) \
+        .select("query_id", "rank", "vec_id", "score", "leaf")
 
 
 def _calibrated_visits(tree: KMeansTree, query_ids: np.ndarray, queries: np.ndarray, truth: pa.Table, recall: float) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +22,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Whole groups of equal ``key`` (not null) from batches that are sorted by it."""
-    held: list[pa.RecordBatch] = []
+def sorted_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[object, pa.RecordBatch]]:
+    """Slices of equal ``key`` (not null), each with its key; a group can go on in the next batch's first slice."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
         keys = batch.column(key).to_numpy(zero_copy_only=False)
         cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-        if held and held[-1].column(key)[0].as_py() != keys[0]:
-            yield pa.Table.from_batches(held)
-            held = []
         for start, end in zip(cuts[:-1], cuts[1:]):
-            held.append(batch.slice(start, end - start))
-            if end < len(keys):
-                yield pa.Table.from_batches(held)
-                held = []
-    if held:
-        yield pa.Table.from_batches(held)
+            yield keys[start], batch.slice(start, end - start)
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Whole groups of equal ``key`` (not null) from batches that are sorted by it."""
+    for _, runs in groupby(sorted_runs(batches, key), key=lambda found: found[0]):
+        yield pa.Table.from_batches([run for _, run in runs])
