@@ -36,10 +36,11 @@ def resolve_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.withColumns({"payload_digest": F.sha1(payload), "payload_bytes": F.octet_length(payload).cast("long")})
     headers = pages.where(F.col("payload_bytes") >= least_bytes).select("page_id", "payload_digest")
-    originals = stored(headers.groupBy("payload_digest").agg(F.max("page_id").alias("_original"), F.count("*").alias("n"))
+    originals = stored(headers.groupBy("payload_digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
                        .where("n > 1").drop("n"), "originals")
-    return pages.join(originals, "payload_digest", "left").withColumn(
-        "refers_to", F.when(~F.col("_original").eqNullSafe(F.col("page_id")), F.col("_original"))).drop("_original")
+    original = originals["original"]
+    return pages.join(originals, pages["payload_digest"] == originals["payload_digest"], "left").select(
+        pages["*"], F.when(~original.eqNullSafe(pages["page_id"]), original).alias("refers_to"))
 
 
 def write_archives(resolved: DataFrame, path: str) -> None:
