@@ -35,6 +35,8 @@ _ESCAPE = re.compile(r"\\u\{[0-9A-Fa-f]{1,6}\}|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{
 # Escapes of the sign that starts an escape, any number deep; all levels but the last go at once.
 _NESTED = re.compile(r"%(?:25)+(?=25)|\\(?:u005[cC])+(?=u005[cC])|\\(?:x5[cC])+(?=x5[cC])|&(?:#38;)+(?=#38;)")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Line breaks inside base64 that is wrapped, as in mail and key files, after 60 characters or more.
+_WRAP = re.compile(r"\r?\n(?:(?<=[A-Za-z0-9+/]{60}\n)|(?<=[A-Za-z0-9+/]{60}\r\n))(?=[A-Za-z0-9+/]{2})")
 
 # Most bytes that one compressed passage may unfold to; more is taken for a decompression bomb and left alone.
 MOST_UNFOLDED = 1 << 26
@@ -109,6 +111,9 @@ def _unwrapped(text: str):
         pieces = [(*m.span(), char) for m in _ESCAPE.finditer(text) if (char := _escaped_char(m[0])) is not None]
         if pieces:
             yield _rewritten(text, pieces)
+    wraps = [(*m.span(), "") for m in _WRAP.finditer(text)]
+    if wraps:
+        yield _rewritten(text, wraps)
     for m in _BASE64.finditer(text):
         raw = _from_base64(m[0])
         if raw is None:

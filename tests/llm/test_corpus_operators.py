@@ -103,6 +103,9 @@ def test_language_held_out_accuracy_and_odd_rows(spark):
     odd = {(r.doc_id, (r.text or "")[:3]): r for r in predict_languages(odd_documents(spark), model).collect()}
     assert odd[(1, "")].lang_pred == odd[(2, "")].lang_pred == "und" and not odd[(1, "")].lang_accepted
     assert all(0 <= r.lang_score <= 1 for r in odd.values())
+    # One text repeated 3,000 times counts once, so it does not crowd out the others.
+    crowded = learn_languages(documents(spark, rows[:200] + [(i, rows[0][1], "aa", "s") for i in range(3000)]), per_language=100)
+    assert sum(r.lang == r.lang_pred for r in predict_languages(documents(spark, rows[200:]), crowded).collect()) >= 98
     nothing = learn_languages(odd_documents(spark).limit(0))
     assert {r.lang_accepted for r in predict_languages(odd_documents(spark), nothing).collect()} == {False}
 
@@ -122,7 +125,8 @@ def test_fingerprints(spark):
 def test_archives_round_trip(spark, scratch):
     html = "<p>é</p>\r\n\r\nWARC/1.1" + "x" * 1000
     rows = [(1, "http://a b", html), (2, None, html), (3, "u", "small"), (4, "u", "small"), (5, "u", None), (None, "u", html), (2, None, html)]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumns(
+        {name: F.lit("other") for name in ("original", "payload_digest", "refers_to")})
     write_archives(resolve_revisits(pages), f"{scratch}/warc")
     found = read_archives(spark, f"{scratch}/warc").collect()
     assert Counter((r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in found) == Counter({
@@ -172,6 +176,19 @@ def test_neighbours_recall_and_odd_rows(spark):
     assert nearest_neighbours(copies.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_when_one_leaf_holds_most(spark):
+    # 9,000 vectors in one direction: one leaf in several parts, with queries in many Arrow batches.
+    table = spark.range(9000).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0), F.lit(0.0), (F.col("id") % 2).cast("double")).alias("embedding"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 700)
+    try:
+        found = nearest_neighbours(table, F.col("vec_id") % 5 == 0, k=3).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    odd = {r["rank"]: r.vec_id for r in found if r.query_id == 5}
+    assert len(found) == 3 * 1800 and odd == {1: 1, 2: 3, 3: 7}
+    assert {r["rank"]: r.vec_id for r in found if r.query_id == 10} == {1: 0, 2: 1, 3: 2}
+
+
 @pytest.mark.parametrize("text, kind, marked", [
     # Made-up addresses and numbers.
     ("write to jane [at] example [dot] org today", "email", "jane [at] example [dot] org"),
@@ -201,6 +218,12 @@ def test_secrets_in_nested_layers(spark):
         spans = find_secrets(text)
         assert [(s.kind, s.plain) for s in spans] == [("assign", False)]
         assert 4 <= spans[0].start < spans[0].end <= 4 + len(wrapped)
+    # Wrapped as in mail: the secret starts on the first line of the base64 and ends on the second.
+    longer = secret + "23"
+    text = "see\n" + base64.encodebytes((48 * "x" + longer + " and more").encode()).decode()
+    (wrapped,) = find_secrets(text)
+    marked = text[wrapped.start: wrapped.end]
+    assert wrapped.kind == "assign" and "\n" in marked and base64.b64decode(marked).decode() == longer
     assert find_secrets("%25" * 5000 + "41") == [] and find_secrets("") == []
     docs = documents(spark, [(1, f"x {secret} y", None, None), (2, None, None, None), (3, "clean", None, None)])
     assert [r.text for r in redact_secrets(docs).orderBy("doc_id").collect()] == ["x [assign] y", None, "clean"]
