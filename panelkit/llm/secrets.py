@@ -1,10 +1,10 @@
 """Credentials in texts, also inside encoded and compressed passages.
 
-Every text starts a worklist of layers.  Each layer is scanned, and each
+Every text is the first of its layers.  Each layer is scanned, and each
 encoded passage in it (URL and Unicode escapes, base64, compressed data) is
-decoded into a further layer, until nothing new decodes.  A layer whose
-content was seen before is not taken up again, so the work ends.  Whatever is
-found in a layer is marked on the characters of the original text it came from.
+decoded into a further layer, until nothing new decodes.  Each content is
+searched once, and what it holds is marked in every place where it occurs, on
+the characters of the original text it came from.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import html
 import lzma
 import re
 import zlib
+from collections.abc import Iterator
 from urllib.parse import unquote_to_bytes
 
 from pyspark.sql import DataFrame
@@ -49,26 +50,8 @@ def find_secrets(text: str) -> list[Span]:
     others come from decoded layers and touch no plain span of their kind.
     A passage that was compressed is marked as a whole.
     """
-    found = _credentials(text)
-    seen, more = {digest(text)}, []
-    work: list[tuple[str, list]] = [(text, [])]
-    while work:
-        layer_text, path = work.pop()
-        for unwrapped, back in _unwrapped(layer_text):
-            key = digest(unwrapped)
-            if key in seen:
-                continue
-            seen.add(key)
-            back_path = [back, *path]
-            for kind, start, end, _ in _credentials(unwrapped):
-                changed = False
-                for step in back_path:
-                    start, end, decoded = step(start, end)
-                    changed |= decoded
-                if changed:
-                    more.append(Span(kind, start, end, False))
-            work.append((unwrapped, back_path))
-    found = added(found, more) if more else found
+    found, more = _credentials(text), _decoded_credentials(text)
+    found = added(found, [Span(*place, False) for place in more]) if more else found
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 
@@ -85,6 +68,39 @@ def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     return with_spans_replaced(docs, find_secrets, text)
 
 
+def _decoded_credentials(text: str) -> set[tuple[str, int, int]]:
+    """Kind and place in ``text`` of every credential that decoding brings out, however deep it lies."""
+    # What each layer holds, by its content; None while the layer is still being searched.
+    known: dict[bytes, set | None] = {digest(text): None}
+    # The layers from the text down to the one being searched: content, further layers, finds, own credentials, way back.
+    chain = [(digest(text), _unwrapped(text), set(), [], None)]
+    while True:
+        key, layers, decoded, own, back = chain[-1]
+        layer = next(layers, None)
+        if layer is not None:
+            unwrapped, way = layer
+            inner = digest(unwrapped)
+            if inner not in known:
+                known[inner] = None
+                chain.append((inner, _unwrapped(unwrapped), set(), _credentials(unwrapped), way))
+            elif known[inner]:
+                decoded.update(_mapped(known[inner], way))
+            continue
+        chain.pop()
+        if not chain:
+            return decoded
+        known[key] = {(kind, start, end, False) for kind, start, end, _ in own} | {(*place, True) for place in decoded}
+        chain[-1][2].update(_mapped(known[key], back))
+
+
+def _mapped(finds: set, back) -> Iterator[tuple[str, int, int]]:
+    """Where the finds of a layer lie in the layer around it, without those that stand there as they are."""
+    for kind, start, end, decoded in finds:
+        start, end, rewritten = back(start, end)
+        if decoded or rewritten:
+            yield kind, start, end
+
+
 def _credentials(text: str) -> list[Span]:
     found = []
     lowered = text.lower()

@@ -18,6 +18,7 @@ from panelkit.llm.neighbours import nearest_neighbours
 from panelkit.llm.packing import bucket_boundaries, pack
 from panelkit.llm.personal_data import find_personal_data, mark_personal_data
 from panelkit.llm.secrets import find_secrets, redact_secrets
+from panelkit.llm.spans import replaced
 from panelkit.llm.token_counts import document_token_counts
 from panelkit.llm.warc import read_archives, resolve_revisits, write_archives
 
@@ -230,6 +231,16 @@ def test_secrets_in_nested_layers(spark):
     assert sorted(str(r.text) for r in redact_secrets(odd_documents(spark)).collect()) == sorted(str(r.text) for r in odd_documents(spark).collect())
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    # Made up for the test.
+    secret = "password = made-up-for-this-test-1"
+    inner = base64.b64encode(secret.encode()).decode()
+    zipped = base64.b64encode(gzip.compress(inner.encode())).decode()
+    for wrapped in ("".join(f"%{ord(c):02x}" for c in secret), inner, zipped):
+        text = f"{wrapped} and again {wrapped}\n> {wrapped}"
+        assert len(find_secrets(text)) == 3 and wrapped[:20] not in replaced(text, find_secrets(text))
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(17)
     rows = [(i, " ".join(["w"] * rng.randrange(0, 60)), None, rng.choice(["a", "b", "b", "b", "b", "c", None])) for i in range(400)]
