@@ -56,7 +56,7 @@ def find_personal_data(text: str) -> list[Span]:
     """E-mail and IP addresses, card and phone numbers in ``text``, by kind and then position.
 
     ``plain`` spans follow the plain patterns on the text as it stands; the
-    others appear once disguises are undone and touch no plain span of their kind.
+    others appear once disguises are undone and may overlap a plain span that they reach beyond.
     """
     found = _identifiers(text)
     layers = _undisguised(text)

@@ -47,7 +47,7 @@ def find_secrets(text: str) -> list[Span]:
     """Assigned credentials, access key ids and long hexadecimal strings, by position and then kind.
 
     ``plain`` spans follow the plain patterns on the text as it stands; the
-    others come from decoded layers and touch no plain span of their kind.
+    others come from decoded layers and may overlap a plain span that they reach beyond.
     A passage that was compressed is marked as a whole.
     """
     found, more = _credentials(text), _decoded_credentials(text)

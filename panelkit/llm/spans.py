@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -67,20 +67,12 @@ def replaced(text: str, spans: list[Span]) -> str:
 
 
 def added(found: list[Span], more: list[Span]) -> list[Span]:
-    """``found`` and those of ``more`` that touch no earlier span of their kind."""
-    taken: dict[str, list[tuple[int, int]]] = {}
-    for span in found:
-        taken.setdefault(span.kind, []).append((span.start, span.end))
-    for ranges in taken.values():
-        ranges.sort()
-    out = list(found)
-    for span in sorted(more, key=lambda s: (s.start, -s.end)):
-        ranges = taken.setdefault(span.kind, [])
-        at = bisect_left(ranges, (span.end, -1))
-        if at and ranges[at - 1][1] > span.start:
-            continue
-        ranges.insert(at, (span.start, span.end))
-        out.append(span)
+    """``found`` and those of ``more`` that reach beyond every other span of their kind."""
+    out, reach = [], {}
+    for span in sorted([*found, *more], key=lambda s: (s.start, -s.end, not s.plain)):
+        if span.plain or span.end > reach.get(span.kind, 0):
+            out.append(span)
+            reach[span.kind] = max(span.end, reach.get(span.kind, 0))
     return out
 
 

@@ -241,6 +241,16 @@ def test_every_copy_of_an_encoded_secret_is_found():
         assert len(find_secrets(text)) == 3 and wrapped[:20] not in replaced(text, find_secrets(text))
 
 
+def test_partly_encoded_secrets_and_addresses_are_found_whole():
+    # Made up for the test.
+    text = "see token=abcdefghijkl%2Bmnopqrstuv there"
+    assert [(text[s.start: s.end], s.plain) for s in find_secrets(text)] == [
+        ("token=abcdefghijkl", True), ("token=abcdefghijkl%2Bmnopqrstuv", False)]
+    assert replaced(text, find_secrets(text)) == "see [assign] there"
+    text = "to jane@mail.example [dot] org now"
+    assert replaced(text, find_personal_data(text)) == "to [email] now"
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(17)
     rows = [(i, " ".join(["w"] * rng.randrange(0, 60)), None, rng.choice(["a", "b", "b", "b", "b", "c", None])) for i in range(400)]
