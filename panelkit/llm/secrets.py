@@ -9,7 +9,6 @@ the characters of the original text it came from.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bz2
 import html
@@ -31,11 +30,15 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
 # Encoded passages: percent escapes, backslash and character escapes, and base64 of 12 bytes or more.
+# Other signs can stand right before base64 and look like a part of it, so it is read from each of four places.
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_ESCAPE = re.compile(r"\\u\{[0-9A-Fa-f]{1,6}\}|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
+_ESCAPE = re.compile(r"\\u\{[0-9A-Fa-f]{1,6}\}|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|\\[nrt/\\\"']|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
 # Escapes of the sign that starts an escape, any number deep; all levels but the last go at once.
 _NESTED = re.compile(r"%(?:25)+(?=25)|\\(?:u005[cC])+(?=u005[cC])|\\(?:x5[cC])+(?=x5[cC])|&(?:#38;)+(?=#38;)")
+_SHORT_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Decoded bytes are read as Latin-1; they are worth a search if some of them are readable.
+_READABLE = re.compile(r"[\t\n\r\x20-~]{12}")
 # Line breaks inside base64 that is wrapped, as in mail and key files, after 60 characters or more.
 _WRAP = re.compile(r"\r?\n(?:(?<=[A-Za-z0-9+/]{60}\n)|(?<=[A-Za-z0-9+/]{60}\r\n))(?=[A-Za-z0-9+/]{2})")
 
@@ -131,14 +134,14 @@ def _unwrapped(text: str):
     if wraps:
         yield _rewritten(text, wraps)
     for m in _BASE64.finditer(text):
-        raw = _from_base64(m[0])
-        if raw is None:
-            continue
-        inner, exact = _readable(raw), True
-        if inner is None:
-            inner, exact = _decompressed(raw), False
-        if inner:
-            yield inner, _into_base64(m.start(), m.end(), inner if exact else None)
+        for first in range(m.start(), m.start() + 4):
+            raw = _from_base64(text[first: m.end()])
+            inner = raw.decode("latin-1")
+            if _READABLE.search(inner):
+                yield inner, _into_base64(first, m.end(), len(raw))
+            unfolded = _decompressed(raw)
+            if unfolded:
+                yield unfolded, _into_whole(first, m.end())
 
 
 def _rewritten(text: str, pieces: list[tuple[int, int, str]]):
@@ -146,17 +149,18 @@ def _rewritten(text: str, pieces: list[tuple[int, int, str]]):
     return layer.text, lambda start, end: (*layer.source_span(start, end), layer.rewrites(start, end))
 
 
-def _into_base64(first: int, last: int, inner: str | None):
+def _into_base64(first: int, last: int, size: int):
     def back(start: int, end: int) -> tuple[int, int, bool]:
-        if inner is None:
-            return first, last, True
-        lead, size = len(inner[:start].encode()), len(inner[start:end].encode())
-        # Three bytes are four characters; a cut group counts whole.
-        return first + lead * 4 // 3, min(last, first - (-(lead + size) * 4 // 3)), True
+        # Three bytes are four characters; a cut group counts whole, and the last one with its padding.
+        return first + start * 4 // 3, last if end == size else first - (-end * 4 // 3), True
 
     return back
 
 
+def _into_whole(first: int, last: int):
+    return lambda start, end: (first, last, True)
+
+
 def _decoded_bytes(escapes: str, at: int) -> list[tuple[int, int, str]]:
     """Characters that a run of percent escapes spells, each with the escapes it comes from."""
     pieces = []
@@ -170,18 +174,17 @@ def _decoded_bytes(escapes: str, at: int) -> list[tuple[int, int, str]]:
 def _escaped_char(escape: str) -> str | None:
     if escape[0] == "&":
         return html.unescape(escape) or None
+    if len(escape) == 2:
+        return _SHORT_ESCAPES.get(escape[1], escape[1])
     code = int(escape[2:].strip("{}"), 16)
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else None
 
 
-def _from_base64(text: str) -> bytes | None:
+def _from_base64(text: str) -> bytes:
     body = text.rstrip("=").replace("-", "+").replace("_", "/")
     if len(body) % 4 == 1:
         body = body[:-1]
-    try:
-        return base64.b64decode(body + "=" * (-len(body) % 4))
-    except (binascii.Error, ValueError):
-        return None
+    return binascii.a2b_base64(body + "=" * (-len(body) % 4))
 
 
 def _readable(raw: bytes) -> str | None:

@@ -251,6 +251,18 @@ def test_partly_encoded_secrets_and_addresses_are_found_whole():
     assert replaced(text, find_personal_data(text)) == "to [email] now"
 
 
+def test_secrets_in_base64_that_follows_other_signs():
+    # Made up for the test.
+    secret = "password = made-up-for-this-test-1"
+    inner = base64.b64encode(secret.encode() + b" \x00\xff").decode()
+    for before in ("", "a", "ab", "abc", "line\\n", "line\\r\\n", "example.org/d/", "example.org\\/dd\\/", "key_id-"):
+        text = f"see {before}{inner} there"
+        hidden = replaced(text, find_secrets(text))
+        assert hidden.startswith(f"see {before}[assign]") and hidden.endswith(" there") and len(hidden) < len(before) + 30
+    text = '{\\"token\\": \\"abcdefghijkl\\/mnopqrstuv\\"}'
+    assert replaced(text, find_secrets(text)) == '{\\"[assign]\\"}'
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(17)
     rows = [(i, " ".join(["w"] * rng.randrange(0, 60)), None, rng.choice(["a", "b", "b", "b", "b", "c", None])) for i in range(400)]
