@@ -16,7 +16,6 @@ import lzma
 import re
 import zlib
 from collections.abc import Iterator
-from urllib.parse import unquote_to_bytes
 
 from pyspark.sql import DataFrame
 
@@ -31,19 +30,23 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 # Encoded passages: percent escapes, backslash and character escapes, and base64 of 12 bytes or more.
 # Other signs can stand right before base64 and look like a part of it, so it is read from each of four places.
-_PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+_PERCENT = re.compile(r"%[0-9A-Fa-f]{2}")
 _ESCAPE = re.compile(r"\\u\{[0-9A-Fa-f]{1,6}\}|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|\\[nrt/\\\"']|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
 # Escapes of the sign that starts an escape, any number deep; all levels but the last go at once.
 _NESTED = re.compile(r"%(?:25)+(?=25)|\\(?:u005[cC])+(?=u005[cC])|\\(?:x5[cC])+(?=x5[cC])|&(?:#38;)+(?=#38;)")
 _SHORT_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-# Decoded bytes are read as Latin-1; they are worth a search if some of them are readable.
-_READABLE = re.compile(r"[\t\n\r\x20-~]{12}")
+# How gzip, zlib, bzip2 and xz data start.  Decoded bytes are read as Latin-1, so that any layer can hold them.
+_COMPRESSED = re.compile("\x1f\x8b\x08|x[\x01^\x9c\xda]|BZh[1-9]|\xfd7zXZ\0")
+_TOOLS = {"\x1f": lambda: zlib.decompressobj(31), "x": zlib.decompressobj, "B": bz2.BZ2Decompressor, "\xfd": lzma.LZMADecompressor}
+# Decoded bytes are worth a search if some of them are readable or may be compressed.
+_WORTHWHILE = re.compile(r"[\t\n\r\x20-~]{12}|" + _COMPRESSED.pattern)
 # Line breaks inside base64 that is wrapped, as in mail and key files, after 60 characters or more.
 _WRAP = re.compile(r"\r?\n(?:(?<=[A-Za-z0-9+/]{60}\n)|(?<=[A-Za-z0-9+/]{60}\r\n))(?=[A-Za-z0-9+/]{2})")
 
 # Most bytes that one compressed passage may unfold to; more is taken for a decompression bomb and left alone.
 MOST_UNFOLDED = 1 << 26
+PIECE = 1 << 24
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -116,14 +119,13 @@ def _credentials(text: str) -> list[Span]:
 
 def _unwrapped(text: str):
     """Each further layer of ``text``, with the way back: span in it -> (start, end, whether it was decoded)."""
+    yield from _decompressed(text)
     nested = [(*m.span(), m[0][0]) for m in _NESTED.finditer(text)]
     if nested:
         yield _rewritten(text, nested)
         return
     if "%" in text:
-        pieces = []
-        for m in _PERCENT.finditer(text):
-            pieces += _decoded_bytes(m[0], m.start())
+        pieces = [(*m.span(), chr(int(m[0][1:], 16))) for m in _PERCENT.finditer(text)]
         if pieces:
             yield _rewritten(text, pieces)
     if "\\" in text or "&#" in text:
@@ -137,11 +139,8 @@ def _unwrapped(text: str):
         for first in range(m.start(), m.start() + 4):
             raw = _from_base64(text[first: m.end()])
             inner = raw.decode("latin-1")
-            if _READABLE.search(inner):
+            if _WORTHWHILE.search(inner):
                 yield inner, _into_base64(first, m.end(), len(raw))
-            unfolded = _decompressed(raw)
-            if unfolded:
-                yield unfolded, _into_whole(first, m.end())
 
 
 def _rewritten(text: str, pieces: list[tuple[int, int, str]]):
@@ -161,16 +160,6 @@ def _into_whole(first: int, last: int):
     return lambda start, end: (first, last, True)
 
 
-def _decoded_bytes(escapes: str, at: int) -> list[tuple[int, int, str]]:
-    """Characters that a run of percent escapes spells, each with the escapes it comes from."""
-    pieces = []
-    for char in unquote_to_bytes(escapes).decode("utf-8", "replace"):
-        size = 3 * (1 if char == "�" else len(char.encode()))
-        pieces.append((at, at + size, char))
-        at += size
-    return pieces
-
-
 def _escaped_char(escape: str) -> str | None:
     if escape[0] == "&":
         return html.unescape(escape) or None
@@ -187,29 +176,45 @@ def _from_base64(text: str) -> bytes:
     return binascii.a2b_base64(body + "=" * (-len(body) % 4))
 
 
-def _readable(raw: bytes) -> str | None:
-    """The text of ``raw`` if it is UTF-8 without control characters other than white space."""
-    try:
-        text = raw.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if all(c >= " " or c in "\t\n\r" for c in text) else None
-
-
-def _decompressed(raw: bytes) -> str | None:
-    """The text in gzip, zlib, bzip2 or xz data; None for anything else, damaged data or far too much of it."""
-    if raw[:2] == b"\x1f\x8b":
-        tool = zlib.decompressobj(31)
-    elif raw[:1] == b"\x78" and len(raw) > 2 and int.from_bytes(raw[:2], "big") % 31 == 0:
-        tool = zlib.decompressobj()
-    elif raw[:3] == b"BZh":
-        tool = bz2.BZ2Decompressor()
-    elif raw[:6] == b"\xfd7zXZ\x00":
-        tool = lzma.LZMADecompressor()
-    else:
-        return None
-    try:
-        out = tool.decompress(raw, MOST_UNFOLDED)
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return None
-    return _readable(out) if tool.eof else None
+def _decompressed(text: str):
+    """What each compressed passage of ``text`` unfolds to, with the way back; far too much of it is left alone."""
+    raw, done = None, 0
+    for m in _COMPRESSED.finditer(text):
+        first = m.start()
+        if first < done:
+            continue
+        raw = memoryview(text.encode("latin-1", "replace")) if raw is None else raw
+        used = size = 0
+        for out, used in _unfolded(raw[first:], text[first]):
+            size += len(out)
+            if size > MOST_UNFOLDED:
+                break
+        if used and size <= MOST_UNFOLDED:
+            done = first + used
+            yield b"".join(out for out, _ in _unfolded(raw[first:done], text[first])).decode("latin-1"), _into_whole(first, done)
+
+
+def _unfolded(raw: memoryview, sign: str) -> Iterator[tuple[bytes, int]]:
+    """Unfold the compressed data at the start of ``raw``, and any that follows it directly, piece by piece.
+
+    With each piece comes how much of ``raw`` is known to be compressed data.
+    Two bytes of any text can look like the start of zlib data, so that counts
+    only once its checksum is right; the others count even if they are cut off.
+    """
+    used, rest = 0, raw
+    while rest[:1] == sign.encode("latin-1"):
+        tool, data = _TOOLS[sign](), rest
+        while not tool.eof:
+            try:
+                out = tool.decompress(data, PIECE)
+            except (zlib.error, OSError, lzma.LZMAError, EOFError):
+                return
+            data = getattr(tool, "unconsumed_tail", b"")
+            if tool.eof:
+                rest = tool.unused_data
+                used = len(raw) - len(rest)
+            elif not out and not data:
+                return
+            elif sign != "x":
+                used = len(raw)
+            yield out, used

@@ -1,10 +1,14 @@
 """Corpus operators on small made-up rows: against brute force, exact round trips and odd rows."""
 
 import base64
+import bz2
 import gzip
+import lzma
 import random
+import zlib
 from collections import Counter
 from itertools import combinations
+from urllib.parse import quote_from_bytes
 
 import numpy as np
 import pytest
@@ -263,6 +267,19 @@ def test_secrets_in_base64_that_follows_other_signs():
     assert replaced(text, find_secrets(text)) == '{\\"[assign]\\"}'
 
 
+def test_secrets_in_compressed_layers_of_any_order():
+    # Made up for the test.
+    secret = b"password = made-up-for-this-test-1"
+    twice = gzip.compress(zlib.compress(lzma.compress(bz2.compress(gzip.compress(secret)))))
+    members = gzip.compress(b"first") + gzip.compress(b" and " + secret[:9]) + gzip.compress(secret[9:])
+    for data in (gzip.compress(secret), zlib.compress(secret), twice, members, b"\xff\x00 binary " + twice):
+        for wrapped in (base64.b64encode(data).decode(), quote_from_bytes(data), repr(data)[2:-1], "".join(f"\\x{b:02x}" for b in data)):
+            text = f"see {wrapped} there"
+            spans = find_secrets(text)
+            assert [s.kind for s in spans] == ["assign"] and 4 <= spans[0].start < spans[0].end <= 4 + len(wrapped)
+    assert find_secrets("x^2 + x^3 BZh9 and x^") == []
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(17)
     rows = [(i, " ".join(["w"] * rng.randrange(0, 60)), None, rng.choice(["a", "b", "b", "b", "b", "c", None])) for i in range(400)]
