@@ -46,10 +46,11 @@ _PLUS = re.compile(r"\bplus[\x20-]+(?=[0-9])", re.IGNORECASE)
 
 _SIGN = re.compile(r"[\[({<]\x20?(at|dot|ät|punkt|arroba|punto|arobase|point)\x20?[\])}>]", re.IGNORECASE)
 _DOTS = {"dot", "punkt", "punto", "point"}
-# Bare words count as signs only together: name at host dot end.
-_SPOKEN = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}(\x20at\x20)[A-Za-z0-9-]{1,63}(?:(?:\x20dot\x20|\.)[A-Za-z0-9-]{1,63}){0,8}"
+# Bare words count as signs only together, name at host dot end, but for a dot that follows a written @ or parts figures.
+_SPOKEN = re.compile(r"(?:(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}(\x20at\x20)|@)[A-Za-z0-9-]{1,63}(?:(?:\x20dot\x20|\.)[A-Za-z0-9-]{1,63}){0,8}"
                      r"\x20dot\x20[A-Za-z]{2,24}(?![A-Za-z0-9])", re.IGNORECASE)
 _SPOKEN_DOT = re.compile(r"\x20dot\x20", re.IGNORECASE)
+_DOT_IN_FIGURES = re.compile(r"(?<=[0-9])\x20dot\x20(?=[0-9])", re.IGNORECASE)
 
 
 def find_personal_data(text: str) -> list[Span]:
@@ -129,17 +130,17 @@ def _undisguised(text: str) -> list[Layer]:
     if not text.isascii():
         current = rewrite([(m.start(), m.end(), _plain(m[0])) for m in _UNUSUAL.finditer(text)])
     current = rewrite(_spelled_numbers(current))
-    if layers:
-        current = rewrite([(m.start(), m.end(), "+") for m in _PLUS.finditer(current)])
+    current = rewrite([(m.start(), m.end(), "+") for m in _PLUS.finditer(current)])
     # A space on either side of a bracketed sign belongs to the disguise.
     current = rewrite([(m.start() - (current[m.start() - 1: m.start()] == " "), m.end() + (current[m.end(): m.end() + 1] == " "),
                         "." if m[1].lower() in _DOTS else "@") for m in _SIGN.finditer(current)])
     if " dot " in current or " DOT " in current or " Dot " in current:
-        pieces = []
+        pieces = {(*d.span(), ".") for d in _DOT_IN_FIGURES.finditer(current)}
         for m in _SPOKEN.finditer(current):
-            pieces.append((*m.span(1), "@"))
-            pieces += [(*d.span(), ".") for d in _SPOKEN_DOT.finditer(current, m.end(1), m.end())]
-        rewrite(pieces)
+            if m[1]:
+                pieces.add((*m.span(1), "@"))
+            pieces |= {(*d.span(), ".") for d in _SPOKEN_DOT.finditer(current, max(m.start(), m.end(1)), m.end())}
+        rewrite(sorted(pieces))
     return layers
 
 

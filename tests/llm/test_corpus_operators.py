@@ -198,6 +198,9 @@ def test_neighbours_when_one_leaf_holds_most(spark):
     # Made-up addresses and numbers.
     ("write to jane [at] example [dot] org today", "email", "jane [at] example [dot] org"),
     ("doe at mail dot example dot com", "email", "doe at mail dot example dot com"),
+    ("ask jane@example dot com or", "email", "jane@example dot com"),
+    ("host 192 dot 168 dot 1 dot 1 is up", "ip", "192 dot 168 dot 1 dot 1"),
+    ("call plus 49 30 12345678 now", "phone", "plus 49 30 12345678"),
     ("pаypal@exаmple.com", "email", "pаypal@exаmple.com"),
     ("host １９２.168.1.1 is up", "ip", "１９２.168.1.1"),
     ("call plus four one five five five five one two three four", "phone", "plus four one five five five five one two three four"),
