@@ -44,9 +44,9 @@ _WORTHWHILE = re.compile(r"[\t\n\r\x20-~]{12}|" + _COMPRESSED.pattern)
 # Line breaks inside base64 that is wrapped, as in mail and key files, after 60 characters or more.
 _WRAP = re.compile(r"\r?\n(?:(?<=[A-Za-z0-9+/]{60}\n)|(?<=[A-Za-z0-9+/]{60}\r\n))(?=[A-Za-z0-9+/]{2})")
 
-# Most bytes that one compressed passage may unfold to; more is taken for a decompression bomb and left alone.
-MOST_UNFOLDED = 1 << 26
-PIECE = 1 << 24
+# Bytes of unfolded data that are searched at once, and how many of them are searched again with those that follow.
+AT_ONCE = 1 << 26
+OVERLAP = 1 << 24
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -177,21 +177,29 @@ def _from_base64(text: str) -> bytes:
 
 
 def _decompressed(text: str):
-    """What each compressed passage of ``text`` unfolds to, with the way back; far too much of it is left alone."""
+    """What each compressed passage of ``text`` unfolds to, with the way back.
+
+    Data of more than ``AT_ONCE`` bytes comes in parts that overlap, so that memory stays bounded.
+    """
     raw, done = None, 0
     for m in _COMPRESSED.finditer(text):
         first = m.start()
         if first < done:
             continue
         raw = memoryview(text.encode("latin-1", "replace")) if raw is None else raw
-        used = size = 0
-        for out, used in _unfolded(raw[first:], text[first]):
-            size += len(out)
-            if size > MOST_UNFOLDED:
-                break
-        if used and size <= MOST_UNFOLDED:
-            done = first + used
-            yield b"".join(out for out, _ in _unfolded(raw[first:done], text[first])).decode("latin-1"), _into_whole(first, done)
+        used = 0
+        for _, used in _unfolded(raw[first:], text[first]):
+            pass
+        if not used:
+            continue
+        done = first + used
+        part, back = bytearray(), _into_whole(first, done)
+        for out, _ in _unfolded(raw[first:done], text[first]):
+            part += out
+            if len(part) >= AT_ONCE:
+                yield part.decode("latin-1"), back
+                del part[:-OVERLAP]
+        yield part.decode("latin-1"), back
 
 
 def _unfolded(raw: memoryview, sign: str) -> Iterator[tuple[bytes, int]]:
@@ -206,7 +214,7 @@ def _unfolded(raw: memoryview, sign: str) -> Iterator[tuple[bytes, int]]:
         tool, data = _TOOLS[sign](), rest
         while not tool.eof:
             try:
-                out = tool.decompress(data, PIECE)
+                out = tool.decompress(data, OVERLAP)
             except (zlib.error, OSError, lzma.LZMAError, EOFError):
                 return
             data = getattr(tool, "unconsumed_tail", b"")

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelkit.llm import secrets
 from panelkit.llm.fingerprints import add_fingerprints, likeness
 from panelkit.llm.language import learn_languages, predict_languages
 from panelkit.llm.mixing import mixed_documents, source_targets, words_taken
@@ -283,6 +284,18 @@ def test_secrets_in_compressed_layers_of_any_order():
     assert find_secrets("x^2 + x^3 BZh9 and x^") == []
 
 
+def test_secrets_in_data_that_unfolds_to_very_much(monkeypatch):
+    # Made up for the test.
+    secret = b" password = made-up-for-this-test-1 "
+    far = gzip.compress(b" " * (1 << 26) + secret)
+    assert [s.kind for s in find_secrets(base64.b64encode(far).decode())] == ["assign"]
+    monkeypatch.setattr(secrets, "AT_ONCE", 400)
+    monkeypatch.setattr(secrets, "OVERLAP", 100)
+    for before in range(350, 450):
+        text = base64.b64encode(gzip.compress(b"." * before + secret + b"." * 900)).decode()
+        assert [s.kind for s in find_secrets(text)] == ["assign"]
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(17)
     rows = [(i, " ".join(["w"] * rng.randrange(0, 60)), None, rng.choice(["a", "b", "b", "b", "b", "c", None])) for i in range(400)]
