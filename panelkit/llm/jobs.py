@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm import personal_data, secrets
+from panelkit.llm.contamination import mark_contamination
 from panelkit.llm.language import learn_languages, predict_languages
 from panelkit.llm.mixing import words_taken
 from panelkit.llm.near_duplicates import near_duplicates
@@ -87,3 +88,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the weighted mix of sources takes from every document."""
     return words_taken(load(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of ten words that a benchmark item has too."""
+    marked = mark_contamination(load(spark, folder, "documents"), load(spark, folder, "benchmark"), span=10)
+    return marked.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
