@@ -53,9 +53,9 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10) ->
 
 def _codes(text: str) -> F.Column:
     """Hash of every word of a text, A-Z folded to a-z; none for a null text."""
+    text = F.coalesce(text, F.lit(""))
     folded = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
-    words = F.array_remove(F.split(folded, SEPARATORS), "")
-    return F.coalesce(F.transform(words, lambda word: F.xxhash64(word)), F.array().cast("array<long>"))
+    return F.transform(F.array_remove(F.split(folded, SEPARATORS), ""), lambda word: F.xxhash64(word))
 
 
 def _text_key(text: str) -> F.Column:
@@ -94,7 +94,8 @@ def _profiles(docs: DataFrame, lengths: list[int]) -> DataFrame:
 
 
 def _exploded(rows: DataFrame, length: int, *keep: str) -> DataFrame:
-    return rows.select(*keep, F.explode(f"prints_{length}").alias("p")).select(*keep, F.lit(length).alias("length"), "p.gram", "p.at")
+    # An outer explode, since Spark would otherwise compute the fingerprints once more to leave out rows without any.
+    return rows.select(*keep, F.explode_outer(f"prints_{length}").alias("p")).select(*keep, F.lit(length).alias("length"), "p.gram", "p.at")
 
 
 def _fingerprint_hits(profiles: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
@@ -130,7 +131,7 @@ def _extended(docs: DataFrame, hits: DataFrame, windows: DataFrame) -> DataFrame
         F.greatest(at - F.col("reach"), F.lit(0)), F.least(at, F.size("codes") - length)))))
     near = docs.select(_text_key("text").alias("text_key"), "text").join(hits, "text_key") \
         .select("text_key", "length", "at", reach.cast("int").alias("reach"), _codes("text").alias("codes")) \
-        .select("text_key", "length", F.explode(F.transform(starts, lambda start: F.struct(
+        .select("text_key", "length", F.explode_outer(F.transform(starts, lambda start: F.struct(
             start.alias("start"), _window(start, length).alias("window")))).alias("near"))
     return stored(near.select("text_key", "length", "near.*").join(windows.select("window", "owners"), "window").select(
         "text_key", "start", (F.col("start") + length).alias("end"), "owners").distinct(), "passages")
