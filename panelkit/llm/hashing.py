@@ -86,20 +86,24 @@ def word_spans(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
-def word_hashes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hash of every word (A-Z folded to a-z) and the number of words in each text."""
-    starts, ends = word_spans(flat, offsets)
-    if len(starts) == 0:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
+def span_hashes(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of every span of bytes (A-Z folded to a-z); spans may overlap."""
     codes = _BYTE_CODES.copy()
     codes[65:91] = codes[97:123]
-    # Prefix sums of code * m^position give every word's hash as a difference,
+    # Prefix sums of code * m^position give every span's hash as a difference,
     # brought back to position 0 by the inverse power (arithmetic modulo 2^64).
     forward, backward = _Powers.upto(len(flat))
     sums = np.zeros(len(flat) + 1, np.uint64)
     np.cumsum(codes[flat] * forward, out=sums[1:])
-    hashes = mix64((sums[ends] - sums[starts]) * backward[starts])
-    return hashes, np.diff(np.searchsorted(starts, offsets))
+    return mix64((sums[ends] - sums[starts]) * backward[starts])
+
+
+def word_hashes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hash of every word (A-Z folded to a-z) and the number of words in each text."""
+    starts, ends = word_spans(flat, offsets)
+    if len(starts) == 0:
+        return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
+    return span_hashes(flat, starts, ends), np.diff(np.searchsorted(starts, offsets))
 
 
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

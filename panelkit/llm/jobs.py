@@ -17,6 +17,7 @@ from panelkit.llm.near_duplicates import near_duplicates
 from panelkit.llm.neighbours import nearest_neighbours
 from panelkit.llm.packing import count_words, pack
 from panelkit.llm.personal_data import mark_personal_data
+from panelkit.llm.phrases import collocations
 from panelkit.llm.secrets import mark_secrets
 from panelkit.llm.spans import count_plain, joined
 from panelkit.llm.tables import stored
@@ -95,3 +96,8 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     marked = mark_contamination(load(spark, folder, "documents"), load(spark, folder, "benchmark"), span=10)
     return marked.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                          F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words per language that keep together most."""
+    return collocations(load(spark, folder, "documents"), least=10, keep=2000)
