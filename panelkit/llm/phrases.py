@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,15 +71,18 @@ def _graph(docs: DataFrame, least: int) -> DataFrame:
     is the node's number of words.  One row per node, that of its most frequent
     edge, has ``top``.
     """
-    counted = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
-        _count_edges, "lang string, node string, last string, n long")
-    edges = counted.repartition("lang", "node").groupBy("lang", "node", "last").agg(F.sum("n").alias("a"))
-    node = Window.partitionBy("node", "lang")
+    counted = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(_count_edges, "node string, last string, n long")
+    edges = counted.repartition("node").groupBy("node", "last").agg(F.sum("n").alias("a"))
+    node = Window.partitionBy("node")
     place = F.row_number().over(node.orderBy(F.col("last").isNull(), F.desc("a"), "last"))
-    words = F.when(F.col("node") == "", 0).when(F.contains("node", F.lit(" ")), 2).otherwise(1)
-    found = edges.withColumn("place", place).withColumn("flow", F.sum("a").over(node)).where(
-        ((F.col("flow") >= least) & (F.col("place") == 1)) | ((F.col("a") >= least) & F.col("last").isNotNull()) | (F.col("node") == ""))
-    return stored(found.select("lang", "node", "last", "a", "flow", (F.col("place") == 1).alias("top"), words.alias("order")), "graph")
+    # A node's words follow its language on a line of their own.
+    words = F.substring_index("node", "\n", -1)
+    found = edges.withColumn("place", place).withColumn("flow", F.sum("a").over(node)).withColumn("words", words).where(
+        ((F.col("flow") >= least) & (F.col("place") == 1)) | ((F.col("a") >= least) & F.col("last").isNotNull()) | (F.col("words") == ""))
+    return stored(found.select(
+        F.expr("left(node, char_length(node) - char_length(words) - 1)").alias("lang"), F.col("words").alias("node"), "last", "a", "flow",
+        (F.col("place") == 1).alias("top"),
+        F.when(F.col("words") == "", 0).when(F.contains("words", F.lit(" ")), 2).otherwise(1).alias("order")), "graph")
 
 
 def _cut(first: str, rest: str, k: int) -> F.Column:
@@ -205,10 +209,11 @@ def _block_graph(flat: np.ndarray, text_starts: np.ndarray, langs: np.ndarray, n
     third = np.minimum(start + 2, n - 1)
     led = tripled[start]
     lasts = _slices(words, np.where(led, at[third], 0), np.where(led, fin[third], 0), led)
+    nodes = pc.binary_join_element_wise(names.take(pa.array(np.concatenate([lang[start], lang[single], present]))), nodes, "\n")
     return pa.RecordBatch.from_arrays([
-        names.take(pa.array(np.concatenate([lang[start], lang[single], present]))), nodes,
+        nodes,
         pa.concat_arrays([lasts, pa.nulls(len(single) + len(present), pa.string())]),
-        pa.array(np.concatenate([counts, flows, totals]), pa.int64())], ["lang", "node", "last", "n"])
+        pa.array(np.concatenate([counts, flows, totals]), pa.int64())], ["node", "last", "n"])
 
 
 def _summed(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -75,7 +75,7 @@ def test_blocks_join_up(spark, monkeypatch):
         seen = Counter()
         for batch in phrases._count_edges(iter(batches)):
             for row in batch.to_pylist():
-                seen[row["lang"], row["node"], row["last"]] += row["n"]
+                seen[row["node"], row["last"]] += row["n"]
         return seen
 
     small = total()
