@@ -13,6 +13,8 @@ member's component is then compared with the entire node, block by block.
 
 from __future__ import annotations
 
+import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +26,13 @@ from panelkit.llm.components import connected_components
 from panelkit.llm.hashing import mix64, shingle_sets, text_blocks
 from panelkit.llm.tables import sorted_groups, stored
 
+# Two documents of similarity s share a tree's root branch with probability s, so this many trees
+# bring all but 1 - RECALL of those at LEAST_SIMILARITY together.
+RECALL, LEAST_SIMILARITY = 0.99998, 0.8
+TREES = math.ceil(math.log(1 - RECALL) / math.log(1 - LEAST_SIMILARITY))
 # Minwise functions: the first TREES choose the root branches, the others form
 # one pool of POOL per level, of which a path takes BRANCHES.
-TREES, BRANCHES, POOL, LEVELS = 7, 3, 12, 4
+BRANCHES, POOL, LEVELS = 3, 12, 4
 FUNCTIONS = TREES + POOL * LEVELS
 # Largest node that is compared exhaustively, and the share of a node that
 # agrees on a further token from which on the node counts as near copies.
@@ -225,10 +231,11 @@ def _cross_blocks(dense: DataFrame, apart: DataFrame) -> DataFrame:
 
 
 def _plausible(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Members that agree with another member of their node on nearly as many tokens as similar ones would.
+    """Groups of members that agree on nearly as many tokens as similar ones would.
 
     The full sets of all others, which share a common passage and little else,
-    then need not be moved.  The margin is 4.5 standard deviations.
+    then need not be moved.  The margin is 4.5 standard deviations.  A group is
+    named by its members, so one that several trees find is compared once.
     """
     share = percent / 100
     least = FUNCTIONS * share - 4.5 * (FUNCTIONS * share * (1 - share)) ** 0.5
@@ -242,17 +249,24 @@ def _plausible(members: DataFrame, classes: DataFrame, percent: int) -> DataFram
             same = np.zeros((len(tokens), len(tokens)), np.uint8)
             for column in np.ascontiguousarray(tokens.T):
                 same += column[:, None] == column
-            np.fill_diagonal(same, 0)
-            keep = np.flatnonzero(same.max(1) >= least)
-            nodes += group["node"].take(keep).to_pylist()
-            ids += group["set_id"].take(keep).to_pylist()
+            together: dict[int, list[int]] = {}
+            first = list(range(len(tokens)))
+            for i, j in _forest(same >= least):
+                first[j] = first[i]
+                together.setdefault(first[i], [first[i]]).append(j)
+            names = group["set_id"].to_pylist()
+            for found in together.values():
+                found_ids = sorted({names[i] for i in found})
+                name = hashlib.blake2b(b"".join(found_ids), digest_size=8).digest()
+                nodes += [int.from_bytes(name, "little", signed=True)] * len(found_ids)
+                ids += found_ids
             if len(ids) >= 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(ids, pa.binary())], ["node", "set_id"])
                 nodes, ids = [], []
         yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(ids, pa.binary())], ["node", "set_id"])
 
     rows = members.join(classes.select("set_id", "tokens"), "set_id").repartition("node").sortWithinPartitions("node")
-    return rows.mapInArrow(run, "node long, set_id binary")
+    return rows.mapInArrow(run, "node long, set_id binary").distinct()
 
 
 def _confirmed_links(docs: DataFrame, classes: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
@@ -312,9 +326,13 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
         same = len(np.intersect1d(sets[0], sets[1], assume_unique=True))
         return [(0, 1)] if 100 * same >= percent * (sizes.sum() - same) else []
     same = _intersections(sets, sizes)
-    similar = 100 * same >= percent * (sizes[:, None] + sizes[None, :] - same)
-    links, left = [], np.ones(len(sets), bool)
-    for start in range(len(sets)):
+    return _forest(100 * same >= percent * (sizes[:, None] + sizes[None, :] - same))
+
+
+def _forest(similar: np.ndarray) -> list[tuple[int, int]]:
+    """Links that span every component of a symmetric matrix; the first of a link is reached before the second."""
+    links, left = [], np.ones(len(similar), bool)
+    for start in range(len(similar)):
         if not left[start]:
             continue
         left[start], frontier = False, [start]
