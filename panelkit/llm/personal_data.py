@@ -47,7 +47,7 @@ _PLUS = re.compile(r"\bplus[\x20-]+(?=[0-9])", re.IGNORECASE)
 _SIGN = re.compile(r"[\[({<]\x20?(at|dot|ät|punkt|arroba|punto|arobase|point)\x20?[\])}>]", re.IGNORECASE)
 _DOTS = {"dot", "punkt", "punto", "point"}
 # Bare words count as signs only together, name at host dot end, but for a dot that follows a written @ or parts figures.
-_SPOKEN = re.compile(r"(?:(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}(\x20at\x20)|@)[A-Za-z0-9-]{1,63}(?:(?:\x20dot\x20|\.)[A-Za-z0-9-]{1,63}){0,8}"
+_SPOKEN = re.compile(r"(?:(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}(\x20at\x20)|@)[A-Za-z0-9-]{1,63}(?:(?:\x20dot\x20|\.)[A-Za-z0-9-]{1,63})*"
                      r"\x20dot\x20[A-Za-z]{2,24}(?![A-Za-z0-9])", re.IGNORECASE)
 _SPOKEN_DOT = re.compile(r"\x20dot\x20", re.IGNORECASE)
 _DOT_IN_FIGURES = re.compile(r"(?<=[0-9])\x20dot\x20(?=[0-9])", re.IGNORECASE)

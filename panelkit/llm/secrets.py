@@ -41,8 +41,9 @@ _COMPRESSED = re.compile("\x1f\x8b\x08|x[\x01^\x9c\xda]|BZh[1-9]|\xfd7zXZ\0")
 _TOOLS = {"\x1f": lambda: zlib.decompressobj(31), "x": zlib.decompressobj, "B": bz2.BZ2Decompressor, "\xfd": lzma.LZMADecompressor}
 # Decoded bytes are worth a search if some of them are readable or may be compressed.
 _WORTHWHILE = re.compile(r"[\t\n\r\x20-~]{12}|" + _COMPRESSED.pattern)
-# Line breaks inside base64 that is wrapped, as in mail and key files, after 60 characters or more.
-_WRAP = re.compile(r"\r?\n(?:(?<=[A-Za-z0-9+/]{60}\n)|(?<=[A-Za-z0-9+/]{60}\r\n))(?=[A-Za-z0-9+/]{2})")
+# Base64 is often wrapped, in lines of any length that may be indented or quoted.
+_NEXT_LINE = re.compile(r"\n[\x20\t>]*+(?=[A-Za-z0-9+/_-])")
+_BASE64_SIGNS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")
 
 # Bytes of unfolded data that are searched at once, and how many of them are searched again with those that follow.
 AT_ONCE = 1 << 26
@@ -132,15 +133,35 @@ def _unwrapped(text: str):
         pieces = [(*m.span(), char) for m in _ESCAPE.finditer(text) if (char := _escaped_char(m[0])) is not None]
         if pieces:
             yield _rewritten(text, pieces)
-    wraps = [(*m.span(), "") for m in _WRAP.finditer(text)]
+    for _, unwrapped, way in _base64_passages(text):
+        yield unwrapped, way
+    wraps = _wraps(text)
     if wraps:
-        yield _rewritten(text, wraps)
+        joined = Layer(text, wraps)
+        for (start, end), unwrapped, way in _base64_passages(joined.text):
+            first, last = joined.source_span(start, end)
+            if last - first > end - start:
+                yield unwrapped, lambda start, end, way=way: (*joined.source_span(*way(start, end)[:2]), True)
+
+
+def _base64_passages(text: str):
+    """Place of every passage that may be base64, what it reads as, and the way back."""
     for m in _BASE64.finditer(text):
         for first in range(m.start(), m.start() + 4):
             raw = _from_base64(text[first: m.end()])
             inner = raw.decode("latin-1")
             if _WORTHWHILE.search(inner):
-                yield inner, _into_base64(first, m.end(), len(raw))
+                yield m.span(), inner, _into_base64(first, m.end(), len(raw))
+
+
+def _wraps(text: str) -> list[tuple[int, int, str]]:
+    """Line breaks, with the next line's indent, between two characters of base64."""
+    wraps = []
+    for m in _NEXT_LINE.finditer(text):
+        start = m.start() - text.endswith("\r", 0, m.start())
+        if start and text[start - 1] in _BASE64_SIGNS:
+            wraps.append((start, m.end(), ""))
+    return wraps
 
 
 def _rewritten(text: str, pieces: list[tuple[int, int, str]]):
