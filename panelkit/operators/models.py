@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
@@ -167,9 +168,9 @@ def fit_boosted_trees(split: DataFrame, max_rounds: int = 200, rate: float = 0.0
     since depth 5 allows 32.  MLlib has no patience-based
     stopping, so the ensemble is grown in doubling chunks (it is
     deterministic, so a longer fit extends a shorter one), the validation
-    RMSE after every round is read with ``evaluateEachIteration``, and the
-    final model is refit to the best round once 20 rounds pass without a
-    lower RMSE or the round budget is spent.
+    RMSE after every round is read with ``evaluateEachIteration``, and once 20
+    rounds pass without a lower RMSE or the round budget is spent, the model is
+    cut at its best round.
     """
     data = with_vector(split).persist()
     try:
@@ -183,11 +184,21 @@ def fit_boosted_trees(split: DataFrame, max_rounds: int = 200, rate: float = 0.0
             if stopped or rounds >= max_rounds:
                 break
             rounds = min(rounds * 2, max_rounds)
-        if best != rounds:
-            model = _gbt(best, rate, depth, min_rows, seed).fit(train)
     finally:
         data.unpersist()
-    return BoostedFit(model, best, curve)
+    return BoostedFit(first_rounds(model, best), best, curve)
+
+
+def first_rounds(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
+    """The model as it was after ``rounds`` rounds: boosting never changes an earlier tree."""
+    fitted, gateway = model._java_obj, SparkContext._active_spark_context._gateway
+    classes = gateway.jvm.org.apache.spark.ml.regression
+    trees = gateway.new_array(classes.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    all_trees, all_weights = fitted.trees(), fitted.treeWeights()
+    for i in range(rounds):
+        trees[i], weights[i] = all_trees[i], all_weights[i]
+    return GBTRegressionModel(classes.GBTRegressionModel(fitted.uid(), trees, weights, fitted.numFeatures()))
 
 
 def score_model(df: DataFrame, model, out: str = "prediction") -> DataFrame:

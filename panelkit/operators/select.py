@@ -16,7 +16,7 @@ def select_features(df: DataFrame, wanted: list[str] = FEATURES) -> list[str]:
     """The wanted feature columns present in ``df``, in the wanted order; error if none are."""
     present = [c for c in wanted if c in df.columns]
     if not present:
-        raise ValueError("no feature columns available for scoring")
+        raise ValueError(f"none of the features {', '.join(wanted)} exists")
     return present
 
 

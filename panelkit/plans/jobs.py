@@ -9,6 +9,8 @@ workspace (see :mod:`panelkit.session`), and return what they stored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ from panelkit.operators.resample import (
 from panelkit.operators.windows import forward_target as add_forward_target
 from panelkit.operators.windows import rolling_mean, rolling_volatility, rolling_zscore
 from panelkit.plans import panel as P
+from panelkit.plans import stored_models as SM
 from panelkit.plans import strategy as ST
 from panelkit.plans import training as T
 from panelkit.plans.point_in_time import point_in_time_features as point_in_time_features_op
@@ -45,13 +48,13 @@ from panelkit.sources.flows import keyed_flows
 from panelkit.sources.forecasts import kept_forecasts
 from panelkit.sources.landed import coerce_prices as coerce_prices_op
 from panelkit.sources.landed import split_bad_prices
-from panelkit.sources.merge import merge_latest
 from panelkit.sources.quotes import fetch_index_prices as fetch_index_prices_op
 from panelkit.sources.quotes import latest_quote_revisions as latest_quote_revisions_op
 from panelkit.sources.quotes import normalize_quotes as normalize_quotes_op
 from panelkit.sources.quotes import pick_price_source as pick_price_source_op
 from panelkit.sources.quotes import series_coverage as series_coverage_op
-from panelkit.sources.tables import load, write_parquet
+from panelkit.sources.store import Merge, TableStore, derived_tables
+from panelkit.sources.tables import load, table_path
 from panelkit.sources.ticks import BAR_INPUT_COLUMNS
 from panelkit.sources.ticks import approx_active_symbols as approx_active_symbols_op
 from panelkit.sources.ticks import dedupe_ticks as dedupe_ticks_op
@@ -72,11 +75,16 @@ def _flows(spark, folder):
     return _read(spark, folder, "fund_flows")
 
 
-def _store(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new workspace table and return the stored table."""
-    path = scratch_path(df.sparkSession, name)
-    write_parquet(df, path)
-    return df.sparkSession.read.parquet(path)
+def _store(folder: str, df: DataFrame, name: str) -> DataFrame:
+    """Replace the table ``name`` derived from ``folder`` by ``df``, and return the stored table."""
+    return derived_tables(df.sparkSession, folder).replace(name, df)
+
+
+def _fingerprint(spark: SparkSession, folder: str, *names: str) -> str:
+    """Names, sizes and times of the files of landed tables; only their metadata is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(folder, name) for name in names])
+    row = F.xxhash64("path", "length", "modificationTime")
+    return "-".join(map(str, files.agg(F.count("*"), F.bit_xor(row), F.sum("length")).first()))
 
 
 # ---- landed tables ---------------------------------------------------------
@@ -89,8 +97,8 @@ def coerce_prices(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with an unreadable date or price, with the reason; written to their own table."""
     clean, quarantined = split_bad_prices(_prices(spark, folder))
-    stored = _store(quarantined, "quarantined_prices")
-    _store(clean, "clean_prices")
+    stored = _store(folder, quarantined, "quarantined_prices")
+    _store(folder, clean, "clean_prices")
     return stored
 
 
@@ -121,9 +129,9 @@ def latest_quote_revisions(spark: SparkSession, folder: str) -> DataFrame:
     stored table is returned.
     """
     quotes = _read(spark, folder, "quotes")
-    target = scratch_path(spark, "current_quotes")
-    merge_latest(spark, target, quotes, ["symbol", "bar_date"], latest_quote_revisions_op)
-    return spark.read.parquet(target).select(
+    tables = derived_tables(spark, folder)
+    tables.merge(Merge("current_quotes", quotes, ["symbol", "bar_date"], latest_quote_revisions_op))
+    return tables.read("current_quotes").select(
         "symbol", "bar_date", "open", "high", "low", "close", "adj_close", "volume", "as_of"
     )
 
@@ -147,10 +155,10 @@ def fetch_index_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The long price table from the chosen sources; fails if no series has data."""
     quotes, prefs = _read(spark, folder, "quotes"), _read(spark, folder, "source_preferences")
     prices = fetch_index_prices_op(quotes, prefs)
-    stored = _store(prices, "index_prices_from_quotes")
+    stored = _store(folder, prices, "index_prices_from_quotes")
     if stored.isEmpty():
         raise RuntimeError("no series has quote data since the start date")
-    _store(price_rows_per_series(stored), "index_prices_rows_per_series")
+    _store(folder, price_rows_per_series(stored), "index_prices_rows_per_series")
     return stored.orderBy("series", "date")
 
 
@@ -253,7 +261,7 @@ def weekly_panel_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_weekly_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly panel, written to the workspace and read back."""
-    return _store(weekly_panel_table(spark, folder), "weekly_panel")
+    return _store(folder, weekly_panel_table(spark, folder), "weekly_panel")
 
 
 def flow_zscore(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,8 +285,8 @@ def build_features(spark: SparkSession, folder: str) -> DataFrame:
     Also stores the row and future-row counts per series (the rows awaiting
     a target), computed from the stored table.
     """
-    stored = _store(feature_rows(spark, folder), "features")
-    _store(R.panel_counts(stored), "feature_counts")
+    stored = _store(folder, feature_rows(spark, folder), "features")
+    _store(folder, R.panel_counts(stored), "feature_counts")
     return stored
 
 
@@ -299,7 +307,7 @@ def pivot_panel_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_features_from_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table built from a vendor's wide panel, written and read back."""
-    return _store(P.feature_table(P.wide_to_panel(_read(spark, folder, "vendor_panel"))), "features_from_wide")
+    return _store(folder, P.feature_table(P.wide_to_panel(_read(spark, folder, "vendor_panel"))), "features_from_wide")
 
 
 def panel_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,10 +343,9 @@ def fit_elastic_net(spark: SparkSession, folder: str) -> DataFrame:
     return M.coefficient_table(spark, forecaster)
 
 
-def _boosted(spark, folder):
-    split = M.validation_split(assemble_training_set(spark, folder)).persist()
-    fit = M.fit_boosted_trees(split)
-    return split, fit
+def _boosted(spark, folder) -> tuple[DataFrame, M.BoostedFit]:
+    split = _store(folder, M.validation_split(assemble_training_set(spark, folder)), "training_set")
+    return split, M.fit_boosted_trees(split)
 
 
 def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,34 +366,51 @@ def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 def early_stopping_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Validation RMSE after each boosting round that was evaluated, with the chosen round marked."""
-    split, fit = _boosted(spark, folder)
-    split.unpersist()
+    _, fit = _boosted(spark, folder)
     rows = [(i + 1, v, i + 1 == fit.rounds_used) for i, v in enumerate(fit.curve)]
     return spark.createDataFrame(rows, "round int, validation_rmse double, chosen boolean")
 
 
 def train_models(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and store both forecasters; one summary row per model."""
-    trained = T.train_models(build_features(spark, folder), scratch_path(spark, "models"))
-    return T.model_summary(spark, trained)
+    inputs = _fingerprint(spark, folder, "index_prices", "fund_flows")
+    return T.model_summary(spark, SM.train_and_store(derived_tables(spark, folder), build_features(spark, folder), inputs))
+
+
+def _features_and_models(spark: SparkSession, folder: str) -> tuple[DataFrame, TableStore]:
+    """The feature table, and the store that holds forecasters trained on it."""
+    features, store = build_features(spark, folder), derived_tables(spark, folder)
+    SM.ensure_models(store, features, _fingerprint(spark, folder, "index_prices", "fund_flows"))
+    return features, store
+
+
+def score_stored_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows scored by both stored forecasters, which are trained only if these tables have none."""
+    features, store = _features_and_models(spark, folder)
+    return SM.score_stored_models(store, features)
 
 
 def run_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Score the feature table with the stored boosted model and backtest it."""
-    features = build_features(spark, folder)
-    model_dir = scratch_path(spark, "models")
-    T.train_models(features, model_dir)
-    model = M.load_boosted(f"{model_dir}/{T.BOOSTED_TREES}")
-    detail = _store(T.backtest_features(features, model), "model_backtest")
-    _store(R.equal_weight_portfolio(detail), "model_portfolio")
+    features, store = _features_and_models(spark, folder)
+    detail = _store(folder, T.backtest_features(features, SM.find_model(store, T.BOOSTED_TREES).model), "model_backtest")
+    _store(folder, R.equal_weight_portfolio(detail), "model_portfolio")
     return detail
 
 
 def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
-    """Panel, features, models and backtest in order, resumable, under a fresh root."""
-    from panelkit.sources.tables import table_path
+    """Panel, features, models and backtest in order.
 
-    root = scratch_path(spark, "stages")
+    A run that was stopped goes on at its first incomplete stage, unless the
+    landed tables have changed since; a complete run is followed by a new one.
+    """
+    store, inputs = derived_tables(spark, folder), _fingerprint(spark, folder, "index_prices", "fund_flows")
+    last = store.read("staged_run").first() if store.has("staged_run") else None
+    if last is None or last.inputs != inputs or T.stage_manifest(spark, last.root, T.STAGES[-1]) is not None:
+        root = f"{store.root}/staged_run-{uuid.uuid4().hex[:12]}"
+        store.replace("staged_run", spark.createDataFrame([(inputs, root)], "inputs string, root string").coalesce(1))
+    else:
+        root = last.root
     return T.run_all_stages(spark, table_path(folder, "index_prices"), table_path(folder, "fund_flows"), root)
 
 
@@ -421,13 +445,12 @@ def next_week_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
     """Feature preview, model, recent predictions, correlation and portfolio curve."""
-    features = build_features(spark, folder)
-    _, forecaster = M.fit_elastic_net(M.assemble_training_set(features))
-    model_dir = scratch_path(spark, "models")
-    T.train_models(features, model_dir)
-    detail = T.backtest_features(features, M.load_boosted(f"{model_dir}/{T.BOOSTED_TREES}"))
-    portfolio = _store(R.equal_weight_portfolio(_store(detail, "model_backtest")), "model_portfolio")
-    return T.dashboard_report(features, forecaster, portfolio)
+    features, store = _features_and_models(spark, folder)
+    linear = SM.find_model(store, T.ELASTIC_NET)
+    weights = dict(zip(linear.features, map(float, linear.model.coefficients.toArray())))
+    detail = _store(folder, T.backtest_features(features, SM.find_model(store, T.BOOSTED_TREES).model), "model_backtest")
+    portfolio = _store(folder, R.equal_weight_portfolio(detail), "model_portfolio")
+    return T.dashboard_report(features, M.LinearForecaster(float(linear.model.intercept), weights), portfolio)
 
 
 # ---- forecast backtests ----------------------------------------------------------
@@ -438,12 +461,11 @@ def _forecast_backtest(spark, folder, cost=S.DEFAULT_COST, band_frame="whole") -
 
 def backtest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Backtest of the boosted model's stored forecasts; detail and portfolio written."""
-    detail_path = scratch_path(spark, "forecast_backtest")
-    portfolio_path = scratch_path(spark, "forecast_portfolio")
-    finals, portfolio_final = ST.write_backtest_outputs(_forecast_backtest(spark, folder), detail_path, portfolio_path)
-    _store(finals, "forecast_final_equity")
-    _store(portfolio_final, "forecast_final_portfolio")
-    return spark.read.parquet(detail_path)
+    detail = _store(folder, S.detail_columns(_forecast_backtest(spark, folder)), "forecast_backtest")
+    portfolio = _store(folder, R.equal_weight_portfolio(detail), "forecast_portfolio")
+    _store(folder, R.final_equity(detail), "forecast_final_equity")
+    _store(folder, R.final_portfolio_value(portfolio), "forecast_final_portfolio")
+    return detail
 
 
 def ema_signal(spark: SparkSession, folder: str) -> DataFrame:
@@ -477,7 +499,7 @@ def compound_equity(spark: SparkSession, folder: str) -> DataFrame:
 
 def equal_weight_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     """Equal-weight portfolio curve of the forecast backtest, written and read back."""
-    return _store(R.equal_weight_portfolio(_forecast_backtest(spark, folder)), "forecast_portfolio")
+    return _store(folder, R.equal_weight_portfolio(_forecast_backtest(spark, folder)), "forecast_portfolio")
 
 
 def final_equity(spark: SparkSession, folder: str) -> DataFrame:
@@ -558,12 +580,12 @@ def feature_predictive_power(spark: SparkSession, folder: str) -> DataFrame:
 def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
     """Features as known at every Friday 15:30 decision, written and read back."""
     quotes, preferences = _read(spark, folder, "quotes"), _read(spark, folder, "source_preferences")
-    return _store(point_in_time_features_op(quotes, preferences, _flows(spark, folder)), "point_in_time_features")
+    return _store(folder, point_in_time_features_op(quotes, preferences, _flows(spark, folder)), "point_in_time_features")
 
 
 def rotation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly rotation into the three highest forecasts at 20 basis points cost, written and read back."""
-    return _store(rotation_backtest_op(_read(spark, folder, "forecasts"), _prices(spark, folder)), "rotation_portfolio")
+    return _store(folder, rotation_backtest_op(_read(spark, folder, "forecasts"), _prices(spark, folder)), "rotation_portfolio")
 
 
 def tune_strategy(spark: SparkSession, folder: str) -> DataFrame:
@@ -574,4 +596,4 @@ def tune_strategy(spark: SparkSession, folder: str) -> DataFrame:
 def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Backtest of yearly retrained boosted trees on unseen years; models and detail are written."""
     detail = walk_forward_backtest_op(_prices(spark, folder), _flows(spark, folder), scratch_path(spark, "walk_forward"))
-    return _store(detail, "walk_forward_backtest")
+    return _store(folder, detail, "walk_forward_backtest")

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.operators.reports import equal_weight_portfolio, final_equity, final_portfolio_value
 from panelkit.operators.signal import DEFAULT_COST, backtest, detail_columns
 from panelkit.operators.windows import rolling_mean
 from panelkit.plans.panel import period_returns
 from panelkit.sources.forecasts import kept_forecasts
-from panelkit.sources.tables import write_parquet
 
 
 def forecast_signals(raw_prices: DataFrame, raw_forecasts: DataFrame, model: str = "boosted_trees") -> DataFrame:
@@ -83,18 +81,3 @@ def cost_sensitivity(raw_prices: DataFrame, raw_forecasts: DataFrame,
         F.when(F.col("_l.missing"), F.lit(1.0)).otherwise(F.col("_growth")).alias("final_equity"),
         "total_turnover",
     )
-
-
-def write_backtest_outputs(detail: DataFrame, detail_path: str, portfolio_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write the detail and portfolio tables; return the final-value reports.
-
-    The detail is written first and read back, so the portfolio and the
-    summaries are computed from the stored table rather than recomputed.
-    """
-    write_parquet(detail_columns(detail), detail_path)
-    spark = detail.sparkSession
-    stored = spark.read.parquet(detail_path)
-    portfolio = equal_weight_portfolio(stored)
-    write_parquet(portfolio, portfolio_path)
-    stored_portfolio = spark.read.parquet(portfolio_path)
-    return final_equity(stored), final_portfolio_value(stored_portfolio)

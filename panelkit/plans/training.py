@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelkit.operators import models as M
 from panelkit.operators.rank import head_rows, tail_rows
 from panelkit.operators.reports import prediction_correlation
+from panelkit.operators.select import select_features
 from panelkit.operators.signal import backtest, detail_columns
 from panelkit.plans.panel import feature_table, weekly_panel
 from panelkit.sources import schemas
@@ -27,34 +28,28 @@ class TrainedModels:
     linear_model: object
     boosted: M.BoostedFit
     training_rows: int
+    features: list[str]
 
 
 def train_models(features: DataFrame, model_dir: str | None = None, max_rounds: int = 200) -> TrainedModels:
     """Fit the elastic net on all training rows and the boosted trees with a validation hold-out.
 
-    Both models are stored under ``model_dir`` when given.  The training set
-    is persisted once and shared by both fits.
+    Those of the model features that exist are used.  Both models are stored
+    under ``model_dir`` when given.  The training set is persisted once and
+    shared by both fits.
     """
-    training = M.assemble_training_set(features).persist()
+    names = select_features(features)
+    training = M.assemble_training_set(features, names).persist()
     try:
         rows = training.count()
-        linear_model, linear = M.fit_elastic_net(training)
+        linear_model, linear = M.fit_elastic_net(training, cols=names)
         boosted = M.fit_boosted_trees(M.validation_split(training), max_rounds=max_rounds)
     finally:
         training.unpersist()
     if model_dir is not None:
         M.save_model(linear_model, f"{model_dir}/{ELASTIC_NET}")
         M.save_model(boosted.model, f"{model_dir}/{BOOSTED_TREES}")
-    return TrainedModels(linear, linear_model, boosted, rows)
-
-
-def score_by_name(features: DataFrame, trained: TrainedModels, name: str = BOOSTED_TREES) -> DataFrame:
-    """Score feature rows with the named model (``elastic_net`` or ``boosted_trees``)."""
-    if name == ELASTIC_NET:
-        return M.score_linear(features, trained.linear)
-    if name == BOOSTED_TREES:
-        return M.score_features_with(features, trained.boosted.model)
-    raise ValueError(f"unknown model: {name}")
+    return TrainedModels(linear, linear_model, boosted, rows, names)
 
 
 def model_summary(spark: SparkSession, trained: TrainedModels) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streaming jobs over a folder of landed tables, run until caught up.
 
-Each job streams one landed table (in file order), keeps its checkpoint and
-tables under a fresh folder of the session's workspace, and returns the
-maintained table once the stream has caught up.
+Each job streams one landed table in file order and keeps its checkpoint and
+tables in a store of its own, so calling it again goes on where it stopped, with
+whatever arrived since.  It returns the maintained table.
 """
 
 from __future__ import annotations
@@ -10,35 +10,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.plans.panel import period_returns
-from panelkit.session import scratch_path
 from panelkit.sources import schemas
-from panelkit.sources.merge import read_table_columns
-from panelkit.sources.tables import load
+from panelkit.sources.store import TableStore, derived_tables
+from panelkit.sources.tables import load, table_path
 from panelkit.streaming import tables as ST
 
 
-def _paths(spark: SparkSession, name: str, with_store: bool) -> ST.StreamPaths:
-    root = scratch_path(spark, name)
-    return ST.StreamPaths(f"{root}/_checkpoint", f"{root}/table", f"{root}/store" if with_store else None)
+def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return ST.file_stream(spark, table_path(folder, name), schemas.BY_NAME[name])
+
+
+def _kept(spark: SparkSession, folder: str, name: str) -> tuple[TableStore, str]:
+    """The store and the checkpoint of the job ``name``."""
+    store = TableStore(spark, f"{derived_tables(spark, folder).root}/{name}")
+    return store, f"{store.root}/checkpoint"
 
 
 def stream_flow_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """The current fund-flow table kept up to date from the streamed flow records."""
-    paths = _paths(spark, "flow_upserts", with_store=False)
-    ST.flow_upserts(spark, ST.file_stream(spark, folder, "fund_flows.parquet", schemas.FUND_FLOWS), paths)
-    return read_table_columns(spark, paths.table, ST.FLOW_COLUMNS)
+    store, checkpoint = _kept(spark, folder, "flow_upserts")
+    ST.flow_upserts(_stream(spark, folder, "fund_flows"), store, checkpoint)
+    return store.read("flows").select(*ST.FLOW_COLUMNS)
 
 
 def stream_weekly_tick_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly cut-off bars kept current from the streamed print feed."""
-    paths = _paths(spark, "weekly_tick_bars", with_store=True)
-    ST.weekly_tick_bars(spark, ST.file_stream(spark, folder, "ticks.parquet", schemas.TICKS), paths)
-    return read_table_columns(spark, paths.table, ST.BAR_COLUMNS)
+    store, checkpoint = _kept(spark, folder, "weekly_tick_bars")
+    ST.weekly_tick_bars(_stream(spark, folder, "ticks"), store, checkpoint)
+    return store.read("bars").select(*ST.BAR_COLUMNS)
 
 
 def stream_forecast_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Leak-free positions and equity kept current from the streamed forecasts."""
-    paths = _paths(spark, "forecast_positions", with_store=True)
+    store, checkpoint = _kept(spark, folder, "forecast_positions")
     returns = period_returns(load(spark, folder, "index_prices", schemas.INDEX_PRICES)).select("series", "date", "r_1w")
-    ST.forecast_positions(spark, ST.file_stream(spark, folder, "forecasts.parquet", schemas.FORECASTS), returns, paths)
-    return read_table_columns(spark, paths.table, ST.POSITION_COLUMNS)
+    ST.forecast_positions(_stream(spark, folder, "forecasts"), returns, store, checkpoint)
+    return store.read("positions").select(*ST.POSITION_COLUMNS)

@@ -1,50 +1,35 @@
 """Structured Streaming jobs that keep tables current as records arrive.
 
-Every job reads its source with ``readStream`` (file order, one file per
-micro-batch at most), keeps its progress in a checkpoint, and applies each
-micro-batch with ``foreachBatch`` as an idempotent merge into a Parquet
-table (see :mod:`panelkit.sources.merge`).  If a job stops after writing a
-batch but before committing its progress, the batch is replayed on restart
-and the merge leaves the table as it was, so nothing is lost or counted
-twice.  No state grows inside Spark's state store: the tables themselves are
-the state.
+Every job reads its source with ``readStream``, keeps its progress in a
+checkpoint, and applies each micro-batch with ``foreachBatch`` as one numbered
+change of a table store (see :mod:`panelkit.sources.store`).  A batch that was
+written but not committed to the checkpoint is replayed on restart, and the
+store leaves out a batch it already holds, so nothing is lost or counted twice.
+No state grows inside Spark's state store: the tables themselves are the state,
+and a batch reads and writes only the buckets of its own keys.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelkit.functions.calendar import weekly_bar_date
 from panelkit.functions.parse import nan_to_null
-from panelkit.operators.resample import resample_ticks_weekly
+from panelkit.operators.resample import valid_prints
 from panelkit.operators.signal import backtest
 from panelkit.sources.flows import keyed_flows, latest_flow_revisions
-from panelkit.sources.merge import merge_latest, replace_keys, stored_rows, touched_buckets, with_bucket
-from panelkit.sources.ticks import TICK_COLUMNS, dedupe_ticks
-
+from panelkit.sources.store import Merge, TableStore
+from panelkit.sources.ticks import BAR_INPUT_COLUMNS, dedupe_ticks
 
-@dataclass(frozen=True)
-class StreamPaths:
-    """Where a streaming job keeps its progress and its tables."""
+# Prints with neighbouring ids arrive together; so many ids share a key of the index of seen prints.
+IDS_PER_BLOCK = 65_536
 
-    checkpoint: str
-    table: str
-    store: str | None = None  # raw records kept for recomputation, when needed
 
-
-def file_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType,
-                files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files in ``folder`` matching ``pattern`` in file order."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+    """Stream Parquet files in file order: one file, a folder of parts or a pattern."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def run_until_caught_up(stream: DataFrame, apply_batch, checkpoint: str, name: str) -> None:
@@ -64,8 +49,8 @@ def run_until_caught_up(stream: DataFrame, apply_batch, checkpoint: str, name: s
 FLOW_COLUMNS = ["category_key", "flow_date", "flow", "published_at", "flow_id"]
 
 
-def flow_upserts(spark: SparkSession, flows: DataFrame, paths: StreamPaths) -> None:
-    """Upsert streamed flow records into the current flow table.
+def flow_upserts(flows: DataFrame, store: TableStore, checkpoint: str) -> None:
+    """Upsert streamed flow records into the table ``flows``.
 
     A record replaces the stored row of its ``(category_key, flow_date)``
     only if it wins (latest ``published_at``, then larger ``flow_id``), in
@@ -73,9 +58,9 @@ def flow_upserts(spark: SparkSession, flows: DataFrame, paths: StreamPaths) -> N
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, paths.table, keyed_flows(batch), ["category_key", "flow_date"], latest_flow_revisions)
+        store.merge(Merge("flows", keyed_flows(batch), ["category_key", "flow_date"], latest_flow_revisions), batch=batch_id)
 
-    run_until_caught_up(flows, apply, paths.checkpoint, "flow_upserts")
+    run_until_caught_up(flows, apply, checkpoint, "flow_upserts")
 
 
 # ---- weekly tick bars ----------------------------------------------------------------
@@ -83,83 +68,73 @@ def flow_upserts(spark: SparkSession, flows: DataFrame, paths: StreamPaths) -> N
 BAR_COLUMNS = ["symbol", "bar_date", "value", "last_ts", "prints"]
 
 
-def weekly_tick_bars(spark: SparkSession, ticks: DataFrame, paths: StreamPaths) -> None:
-    """Maintain weekly cut-off bars from streamed prints.
+def _joined_bars(parts: DataFrame) -> DataFrame:
+    """One bar per symbol and date from parts that hold different prints."""
+    last = F.max(F.struct("last_ts", "last_id", "value")).alias("_last")
+    return parts.groupBy("symbol", "bar_date").agg(last, F.sum("prints").alias("prints")).select(
+        "symbol", "bar_date", F.col("_last.value").alias("value"), F.col("_last.last_ts").alias("last_ts"), "prints",
+        F.col("_last.last_id").alias("last_id"))
+
 
-    Each batch's prints are stored by ``(bar_date, batch)``; rewriting a
-    batch's own partitions is idempotent.  The bars the batch touches are
-    then recomputed from every stored print of those bars (copies removed by
-    ``tick_id`` across batches, so a redelivery days later still counts
-    once) and replace the stored bars.  Late prints simply touch an older bar.
+def weekly_tick_bars(ticks: DataFrame, store: TableStore, checkpoint: str) -> None:
+    """Maintain weekly cut-off bars in the table ``bars`` from streamed prints.
+
+    The table ``seen`` holds the ids of all prints so far.  A batch looks up its
+    own ids there, makes bars of the prints that are new and adds them to the
+    stored ones, so its cost follows its own size.  A redelivery days later
+    still counts once, and a late print adds to its older bar.
     """
-    if paths.store is None:
-        raise ValueError("weekly tick bars need a print store")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prints = batch.select(*TICK_COLUMNS).withColumn("bar_date", weekly_bar_date(F.col("ts"))).withColumn(
-            "batch_id", F.lit(batch_id)
-        )
-        (
-            prints.repartition("bar_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bar_date", "batch_id")
-            .parquet(paths.store)
-        )
-        touched = prints.select("symbol", "bar_date").distinct()
-        # The batch's weeks (bounded by the calendar): read only those store folders.
-        weeks = [r[0] for r in touched.select("bar_date").distinct().collect()]
-        stored = spark.read.parquet(paths.store).where(F.col("bar_date").isin(weeks))
-        affected = stored.join(touched, ["symbol", "bar_date"], "left_semi").select(*TICK_COLUMNS)
-        bars = resample_ticks_weekly(dedupe_ticks(affected))
-        replace_keys(spark, paths.table, bars.select(*BAR_COLUMNS), ["symbol", "bar_date"])
+        if batch_id <= store.last_batch():
+            return
+        block = F.floor(F.col("tick_id") / IDS_PER_BLOCK).alias("block")
+        prints = dedupe_ticks(valid_prints(batch), BAR_INPUT_COLUMNS).select("*", block)
+        seen = store.touched("seen", prints.select("block"))
+        if seen is not None:
+            prints = prints.join(seen, ["block", "tick_id"], "left_anti")
+        parts = prints.select("symbol", weekly_bar_date(F.col("ts")).alias("bar_date"), F.col("price").alias("value"),
+                              F.col("ts").alias("last_ts"), F.lit(1).cast("long").alias("prints"), F.col("tick_id").alias("last_id"))
+        store.merge(Merge("bars", parts, ["symbol", "bar_date"], _joined_bars),
+                    Merge("seen", prints.select("block", "tick_id"), ["block"], DataFrame.distinct), batch=batch_id)
 
-    run_until_caught_up(ticks, apply, paths.checkpoint, "weekly_tick_bars")
+    run_until_caught_up(ticks, apply, checkpoint, "weekly_tick_bars")
 
 
 # ---- forecast positions ----------------------------------------------------------------
 
 POSITION_COLUMNS = ["date", "series", "signal_smooth", "position", "equity"]
-KEPT_COLUMNS = ["series", "date", "made_at", "forecast_id", "predicted_return"]
 
 
 def _kept_winners(rows: DataFrame) -> DataFrame:
     best = F.max(F.struct("made_at", "forecast_id", "predicted_return")).alias("w")
-    return rows.groupBy("series", "date").agg(best).select(
-        "series", "date", F.col("w.made_at").alias("made_at"), F.col("w.forecast_id").alias("forecast_id"),
-        F.col("w.predicted_return").alias("predicted_return"),
-    )
+    return rows.groupBy("series", "date").agg(best).select("series", "date", "w.*")
 
 
-def forecast_positions(spark: SparkSession, forecasts: DataFrame, returns: DataFrame, paths: StreamPaths,
+def forecast_positions(forecasts: DataFrame, returns: DataFrame, store: TableStore, checkpoint: str,
                        model: str = "boosted_trees", cost: float = 0.001) -> None:
-    """Keep leak-free positions and equity current as forecasts arrive.
+    """Keep leak-free positions and equity in the table ``positions`` as forecasts arrive.
 
     ``returns`` is the static ``(series, date, r_1w)`` table.  Each batch is
-    merged into the kept-forecast table (latest issue wins, NaN counts as
-    NULL); every series the batch touches is then recomputed from its kept
-    forecasts with the expanding (leak-free) band, and its rows replace the
-    stored ones.  A reissue for a past date therefore updates that date and
-    every later row of the series.
+    merged into the table ``kept`` (latest issue wins, NaN counts as NULL);
+    every series the batch touches is then recomputed from its kept forecasts
+    with the expanding (leak-free) band, and its rows replace the stored ones.
+    A reissue for a past date therefore updates that date and every later row
+    of the series.
     """
-    if paths.store is None:
-        raise ValueError("forecast positions need a kept-forecast store")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         issued = batch.where(F.col("model") == F.lit(model)).select(
             "series", F.col("forecast_date").alias("date"), "made_at", "forecast_id",
             nan_to_null(F.col("predicted_return")).alias("predicted_return"),
         )
-        merge_latest(spark, paths.store, issued, ["series", "date"], _kept_winners, bucket_keys=["series"])
         touched = issued.select("series").distinct()
-        # Kept forecasts are bucketed by series: read only the touched series' buckets.
-        buckets = touched_buckets(with_bucket(touched, ["series"]))
-        kept = stored_rows(spark.read.parquet(paths.store), buckets).select(*KEPT_COLUMNS).join(
-            touched, "series", "left_semi")
-        signals = kept.where(F.col("predicted_return").isNotNull()).select("series", "date", "predicted_return").join(
+        stored = store.touched("kept", touched)
+        known = issued if stored is None else stored.join(touched, "series", "left_semi").select(*issued.columns).unionByName(issued)
+        signals = _kept_winners(known).where(F.col("predicted_return").isNotNull()).select("series", "date", "predicted_return").join(
             returns.join(touched, "series", "left_semi"), ["series", "date"]
         )
         rows = backtest(signals, cost=cost, band_frame="expanding").select(*POSITION_COLUMNS)
-        replace_keys(spark, paths.table, rows, ["series"])
+        store.merge(Merge("kept", issued, ["series"], _kept_winners), Merge("positions", rows, ["series"]), batch=batch_id)
 
-    run_until_caught_up(forecasts, apply, paths.checkpoint, "forecast_positions")
+    run_until_caught_up(forecasts, apply, checkpoint, "forecast_positions")

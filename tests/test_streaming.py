@@ -9,10 +9,10 @@ from compare import normalize, spark_rows
 from panelkit.plans import jobs as J
 from panelkit.plans.panel import period_returns
 from panelkit.sources import schemas
-from panelkit.sources.merge import merge_latest, read_table_columns
-from panelkit.sources.quotes import latest_quote_revisions
+from panelkit.sources.store import TableStore
 from panelkit.sources.tables import load
 from panelkit.streaming import tables as ST
+from panelkit.streaming.jobs import stream_flow_upserts
 
 
 def _split(source: str, folder: str, prefix: str, parts: int, reverse: bool = False) -> list[str]:
@@ -41,10 +41,6 @@ def _stage(files, folder, upto):
             os.link(f, target)
 
 
-def _paths(root, store=True):
-    return ST.StreamPaths(f"{root}/ckpt", f"{root}/table", f"{root}/store" if store else None)
-
-
 def _same(a, b):
     return normalize(spark_rows(a), 9) == normalize(spark_rows(b), 9)
 
@@ -52,43 +48,45 @@ def _same(a, b):
 @pytest.mark.parametrize("reverse", [False, True])
 def test_tick_bars_survive_restart(spark, sf001, scratch, reverse):
     parts = _split(f"{sf001}/ticks.parquet", f"{scratch}/parts", "ticks", 5, reverse)
-    feed, paths = f"{scratch}/feed", _paths(scratch)
+    store = TableStore(spark, f"{scratch}/tables")
     for upto in (2, 5):
-        _stage(parts, feed, upto)
-        ST.weekly_tick_bars(spark, ST.file_stream(spark, feed, "ticks-*.parquet", schemas.TICKS), paths)
-    got = read_table_columns(spark, paths.table, ST.BAR_COLUMNS)
-    assert _same(got, J.resample_ticks_weekly_job(spark, sf001).select(*ST.BAR_COLUMNS))
+        _stage(parts, f"{scratch}/feed", upto)
+        ST.weekly_tick_bars(ST.file_stream(spark, f"{scratch}/feed", schemas.TICKS), store, f"{scratch}/checkpoint")
+    assert _same(store.read("bars").select(*ST.BAR_COLUMNS), J.resample_ticks_weekly_job(spark, sf001).select(*ST.BAR_COLUMNS))
 
 
 def test_flow_upserts_in_any_arrival_order(spark, sf001, scratch):
     parts = _split(f"{sf001}/fund_flows.parquet", f"{scratch}/parts", "flows", 4, reverse=True)
-    feed, paths = f"{scratch}/feed", _paths(scratch, store=False)
+    store = TableStore(spark, f"{scratch}/tables")
     for upto in (1, 3, 4):
-        _stage(parts, feed, upto)
-        ST.flow_upserts(spark, ST.file_stream(spark, feed, "flows-*.parquet", schemas.FUND_FLOWS), paths)
-    got = read_table_columns(spark, paths.table, ST.FLOW_COLUMNS)
-    assert _same(got, J.clean_fund_flows(spark, sf001))
+        _stage(parts, f"{scratch}/feed", upto)
+        ST.flow_upserts(ST.file_stream(spark, f"{scratch}/feed", schemas.FUND_FLOWS), store, f"{scratch}/checkpoint")
+    assert _same(store.read("flows").select(*ST.FLOW_COLUMNS), J.clean_fund_flows(spark, sf001))
+
+
+def test_a_replayed_batch_changes_nothing(spark, sf001, scratch):
+    """The checkpoint is lost after the tables were written, so every batch comes again."""
+    parts = _split(f"{sf001}/ticks.parquet", f"{scratch}/parts", "ticks", 3)
+    _stage(parts, f"{scratch}/feed", 3)
+    store = TableStore(spark, f"{scratch}/tables")
+    for attempt in (1, 2):
+        ST.weekly_tick_bars(ST.file_stream(spark, f"{scratch}/feed", schemas.TICKS), store, f"{scratch}/checkpoint-{attempt}")
+    assert _same(store.read("bars").select(*ST.BAR_COLUMNS), J.resample_ticks_weekly_job(spark, sf001).select(*ST.BAR_COLUMNS))
 
 
 def test_forecast_positions_follow_reissues(spark, sf001, scratch):
     parts = _split(f"{sf001}/forecasts.parquet", f"{scratch}/parts", "forecasts", 4)
-    feed, paths = f"{scratch}/feed", _paths(scratch)
+    store = TableStore(spark, f"{scratch}/tables")
     returns = period_returns(load(spark, sf001, "index_prices", schemas.INDEX_PRICES)).select("series", "date", "r_1w")
     for upto in (2, 4):
-        _stage(parts, feed, upto)
-        ST.forecast_positions(spark, ST.file_stream(spark, feed, "forecasts-*.parquet", schemas.FORECASTS), returns, paths)
-    got = read_table_columns(spark, paths.table, ST.POSITION_COLUMNS)
-    assert _same(got, J.leak_free_backtest(spark, sf001).select(*ST.POSITION_COLUMNS))
-
-
-def test_merge_is_idempotent_and_keeps_other_keys(spark, sf001, scratch):
-    quotes = load(spark, sf001, "quotes", schemas.QUOTES)
-    target = f"{scratch}/current"
-    first, second = quotes.randomSplit([0.5, 0.5], seed=3)
-    merge_latest(spark, target, first, ["symbol", "bar_date"], latest_quote_revisions)
-    merge_latest(spark, target, second, ["symbol", "bar_date"], latest_quote_revisions)
-    once = spark_rows(spark.read.parquet(target).select(*quotes.columns))
-    merge_latest(spark, target, quotes, ["symbol", "bar_date"], latest_quote_revisions)
-    twice = spark_rows(spark.read.parquet(target).select(*quotes.columns))
-    expected = spark_rows(latest_quote_revisions(quotes))
-    assert normalize(once, 9) == normalize(twice, 9) == normalize(expected, 9)
+        _stage(parts, f"{scratch}/feed", upto)
+        ST.forecast_positions(ST.file_stream(spark, f"{scratch}/feed", schemas.FORECASTS), returns, store, f"{scratch}/checkpoint")
+    assert _same(store.read("positions").select(*ST.POSITION_COLUMNS), J.leak_free_backtest(spark, sf001).select(*ST.POSITION_COLUMNS))
+
+
+def test_jobs_stream_tables_of_several_parts_and_go_on_later(spark, sf001, scratch):
+    """The landed table is a folder of parts, and more of them arrive between two calls."""
+    parts = _split(f"{sf001}/fund_flows.parquet", f"{scratch}/parts", "part", 3)
+    for upto in (2, 3):
+        _stage(parts, f"{scratch}/landed/fund_flows.parquet", upto)
+        assert _same(stream_flow_upserts(spark, f"{scratch}/landed"), J.clean_fund_flows(spark, f"{scratch}/landed"))
