@@ -19,6 +19,8 @@ from panelkit.llm.tables import stored
 BLOCK_WORDS = 2048
 SHARD_BLOCKS = 1024
 MOST_REPEATS = 3
+# Up to this many slots, about 50 MB, are sent to every executor; more are joined by shuffling.
+BROADCAST_SLOTS = 500_000
 WEIGHTS = (5, 2, 1)
 _ROUNDS = 24
 _CHUNK = 4096
@@ -103,6 +105,12 @@ def _blocks(start, size, block_words: int) -> F.Column:
         .otherwise(F.array().cast("array<long>"))
 
 
+def _used_blocks(targets: DataFrame, block_words: int) -> DataFrame:
+    """Block and words taken of every slot; sent to all tasks only while there are few."""
+    used = stored(slots(targets, block_words).select("source_key", "block", "take"), "slots")
+    return F.broadcast(used) if used.count() <= BROADCAST_SLOTS else used.hint("merge")
+
+
 def words_taken(docs: DataFrame, text: str = "text", block_words: int = BLOCK_WORDS) -> DataFrame:
     """How many words of each document the mix takes, repeats counted.
 
@@ -118,7 +126,7 @@ def words_taken(docs: DataFrame, text: str = "text", block_words: int = BLOCK_WO
     pieces = placed.select("row", "source_key", "start", "size", F.explode(_blocks(start, size, block_words)).alias("block"))
     first = F.greatest(start - F.col("block") * block_words, F.lit(0))
     end = F.least(start + size - F.col("block") * block_words, F.col("take"))
-    taken = pieces.join(slots(targets, block_words), ["source_key", "block"]).groupBy("row").agg(
+    taken = pieces.join(_used_blocks(targets, block_words), ["source_key", "block"]).groupBy("row").agg(
         F.sum(F.greatest(end - first, F.lit(0))).alias("taken"))
     return placed.join(taken, "row", "left").join(targets.drop("source"), "source_key").select(
         "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
@@ -129,7 +137,6 @@ def mixed_documents(docs: DataFrame, text: str = "text", block_words: int = BLOC
 
     A document in several blocks gives several rows, and one that the mix takes
     repeatedly gives a row each time; untaken and empty documents are left out.
-  
     """
     columns = [F.col(text) if name == text else F.col("_row")[name].alias(name) for name in docs.columns]
     docs = docs.select(F.struct(*[name for name in docs.columns if name != text]).alias("_row"), "doc_id", "source",
@@ -147,8 +154,8 @@ def mixed_documents(docs: DataFrame, text: str = "text", block_words: int = BLOC
 
     pieces = placed.withColumn("_words", F.split(text, _WORD_START)) \
         .withColumn("_cut", F.explode(F.transform(_blocks(start, size, block_words), piece))).drop("_words", text).select("*", "_cut.*")
-    used = slots(targets, block_words).select("source_key", "block", "take")
-    room = (F.col("take") - F.col("_before")).cast("int")
+    used = _used_blocks(targets, block_words)
+    room = F.greatest(F.col("take") - F.col("_before"), F.lit(0)).cast("int")
     cut_off = F.array_join(F.slice(F.split("_piece", _WORD_START), F.lit(1), room), "")
     return pieces.join(used, ["source_key", "block"]).where("take > _before").withColumn(
         text, F.when(F.col("take") < block_words, cut_off).otherwise(F.col("_piece"))).select(*columns)

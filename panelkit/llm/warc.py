@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from panelkit.llm.tables import stored
 
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_ID = "urn:page:"
+# Headers of our own: a record's id names one record, these name its page.
+PAGE, ORIGINAL_PAGE = "X-Page-ID", "X-Refers-To-Page-ID"
 _LINE = "\r\n"
 
 
@@ -48,6 +49,8 @@ def write_archives(resolved: DataFrame, path: str) -> None:
 
     A revisit record carries the HTTP header of its page but no payload.  The
     address column ``url`` is optional; white space in it is percent-encoded.
+    Record ids are derived from page id and payload, so only rows that repeat
+    both are copies of one record; a page without an id gets a random one.
     """
     revisit = F.col("refers_to").isNotNull()
     url = F.col("url") if "url" in resolved.columns else F.lit(None).cast("string")
@@ -57,11 +60,13 @@ def write_archives(resolved: DataFrame, path: str) -> None:
     head = _lines(
         "WARC/1.1",
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
-        F.concat(F.lit(f"WARC-Record-ID: <{_ID}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Record-ID: "), _record_id("page_id")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace(url, r"\s", "%20")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("payload_digest")),
-        F.when(revisit, F.concat(F.lit(f"WARC-Refers-To: <{_ID}"), F.col("refers_to").cast("string"), F.lit(">"))),
+        F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), _record_id("refers_to"))),
+        F.concat(F.lit(f"{PAGE}: "), F.col("page_id").cast("string")),
+        F.concat(F.lit(f"{ORIGINAL_PAGE}: "), F.col("refers_to").cast("string")),
         F.when(revisit, F.lit(f"WARC-Profile: {SAME_PAYLOAD}")),
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")))
@@ -69,12 +74,18 @@ def write_archives(resolved: DataFrame, path: str) -> None:
     resolved.select(F.concat(head, block)).write.option("lineSep", 2 * _LINE).option("compression", "gzip").text(path)
 
 
+def _record_id(page: str) -> F.Column:
+    """Id of the record that holds the row's payload for ``page``."""
+    name = F.md5(F.concat_ws(" ", F.coalesce(F.col(page).cast("string"), F.uuid()), "payload_digest").cast("binary"))
+    return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(name, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5"), F.lit(">"))
+
+
 def _lines(*lines) -> F.Column:
     """Header lines and the empty line after them; a null line is left out."""
     return F.concat(F.concat_ws(_LINE, *[F.lit(x) if isinstance(x, str) else x for x in lines]), F.lit(2 * _LINE))
 
 
-RECORDS = ("page_id long, record_type string, refers_to long, url string, recorded_at string, "
+RECORDS = ("page_id long, record_type string, refers_to long, url string, record_id string, recorded_at string, "
            "payload_digest string, payload_bytes long, payload binary")
 
 
@@ -118,9 +129,9 @@ def _records(archive: gzip.GzipFile) -> Iterator[dict]:
         block.readline()
         http = _fields(block)
         yield {
-            "page_id": _page(fields["warc-record-id"]), "record_type": fields["warc-type"],
-            "refers_to": _page(fields.get("warc-refers-to", "")), "url": fields.get("warc-target-uri"),
-            "recorded_at": fields["warc-date"], "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:"),
+            "page_id": _page(fields.get(PAGE.lower())), "record_type": fields["warc-type"],
+            "refers_to": _page(fields.get(ORIGINAL_PAGE.lower())), "url": fields.get("warc-target-uri"),
+            "record_id": fields["warc-record-id"], "recorded_at": fields["warc-date"], "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:"),
             "payload_bytes": int(http["content-length"]), "payload": block.read() if fields["warc-type"] == "response" else None,
         }
 
@@ -133,6 +144,5 @@ def _fields(source) -> dict[str, str]:
     return fields
 
 
-def _page(record_id: str) -> int | None:
-    number = record_id.strip("<>").removeprefix(_ID)
-    return int(number) if number else None
+def _page(page_id: str | None) -> int | None:
+    return None if page_id is None else int(page_id)
