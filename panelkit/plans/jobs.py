@@ -35,6 +35,7 @@ from panelkit.operators.windows import rolling_mean, rolling_volatility, rolling
 from panelkit.plans import panel as P
 from panelkit.plans import stored_models as SM
 from panelkit.plans import strategy as ST
+from panelkit.plans import studies
 from panelkit.plans import training as T
 from panelkit.plans.point_in_time import point_in_time_features as point_in_time_features_op
 from panelkit.plans.rotation import rotation_backtest as rotation_backtest_op
@@ -53,6 +54,7 @@ from panelkit.sources.quotes import latest_quote_revisions as latest_quote_revis
 from panelkit.sources.quotes import normalize_quotes as normalize_quotes_op
 from panelkit.sources.quotes import pick_price_source as pick_price_source_op
 from panelkit.sources.quotes import series_coverage as series_coverage_op
+from panelkit.sources.splice import splice_price_history as splice_price_history_op
 from panelkit.sources.store import Merge, TableStore, derived_tables
 from panelkit.sources.tables import load, table_path
 from panelkit.sources.ticks import BAR_INPUT_COLUMNS
@@ -162,6 +164,14 @@ def fetch_index_prices(spark: SparkSession, folder: str) -> DataFrame:
     return stored.orderBy("series", "date")
 
 
+def splice_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Full price histories: gaps of the preferred symbol filled from its substitutes; fails if no series has data."""
+    prices = _store(folder, splice_price_history_op(_read(spark, folder, "quotes"), _read(spark, folder, "source_preferences")), "spliced_prices")
+    if prices.isEmpty():
+        raise RuntimeError("no series has a price since the start date")
+    return prices
+
+
 def price_rows_per_series(prices: DataFrame) -> DataFrame:
     """Report rows per series of a long price table."""
     return prices.groupBy("series").agg(F.count(F.lit(1)).alias("rows"))
@@ -597,3 +607,26 @@ def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Backtest of yearly retrained boosted trees on unseen years; models and detail are written."""
     detail = walk_forward_backtest_op(_prices(spark, folder), _flows(spark, folder), scratch_path(spark, "walk_forward"))
     return _store(folder, detail, "walk_forward_backtest")
+
+
+# ---- studies -----------------------------------------------------------------------
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature's distribution in a year departs from all earlier years."""
+    return studies.feature_drift(P.published_features(_prices(spark, folder), _flows(spark, folder)))
+
+
+def flow_event_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns over the market's before and after exceptional flows become public."""
+    return studies.flow_event_study(_prices(spark, folder), _flows(spark, folder))
+
+
+def timing_skill_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the strategy's timing beats the same positions held at every other time."""
+    return studies.timing_skill_test(_forecast_backtest(spark, folder, band_frame="expanding"))
+
+
+def execution_slippage(spark: SparkSession, folder: str) -> DataFrame:
+    """Decision price of every trade against the prices printed in the next session."""
+    detail = _store(folder, _forecast_backtest(spark, folder), "traded_backtest")
+    return studies.execution_slippage(detail, R.trade_list(detail), pick_price_source(spark, folder), _read(spark, folder, "ticks"))

@@ -8,6 +8,7 @@ from compare import differences, duckdb_connection
 from panelkit.operators import reference_sql as OPS
 from panelkit.plans import jobs as J
 from panelkit.plans import reference_sql as PLANS
+from panelkit.plans import studies_sql as STUDIES
 from panelkit.sources import reference_sql as SRC
 from panelkit.streaming import jobs as SJ
 
@@ -76,6 +77,11 @@ CASES = [
     ("rotation_backtest", J.rotation_backtest, PLANS.ROTATION_BACKTEST),
     ("tune_strategy", J.tune_strategy, PLANS.TUNE_STRATEGY),
     ("point_in_time_features", J.point_in_time_features, PLANS.POINT_IN_TIME_FEATURES),
+    ("splice_price_history", J.splice_price_history, STUDIES.SPLICE_PRICE_HISTORY),
+    ("feature_drift_report", J.feature_drift_report, STUDIES.FEATURE_DRIFT_REPORT),
+    ("flow_event_study", J.flow_event_study, STUDIES.FLOW_EVENT_STUDY),
+    ("timing_skill_test", J.timing_skill_test, STUDIES.TIMING_SKILL_TEST),
+    ("execution_slippage", J.execution_slippage, STUDIES.EXECUTION_SLIPPAGE),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
