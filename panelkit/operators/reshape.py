@@ -13,6 +13,8 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.operators.scan import ordered_scan
+
 # Wide-column prefixes of a vendor panel and the panel metric each becomes.
 VENDOR_METRICS = {"price": "price", "flow_pressure": "flow", "return_1w": "r_1w"}
 PANEL_METRICS = ["price", "flow", "r_1w"]
@@ -65,7 +67,8 @@ def to_wide(panel: DataFrame, metrics: list[str], series_values: list[str] | Non
 
     Repeated ``(date, series)`` rows are averaged.  ``series_values`` fixes
     the columns; without it the distinct series are listed first (one small
-    job).  Intended for exports with a modest number of series.
+    job).  Intended for exports with a modest number of series; see
+    :func:`wide_blocks` for any number.
     """
     if series_values is None:
         series_values = sorted(r[0] for r in panel.select(series).distinct().collect() if r[0] is not None)
@@ -77,6 +80,33 @@ def to_wide(panel: DataFrame, metrics: list[str], series_values: list[str] | Non
     return panel.groupBy(date).agg(*aggs).orderBy(date)
 
 
+def wide_blocks(panel: DataFrame, metrics: list[str], width: int = 250, date: str = "date",
+                series: str = "series") -> tuple[DataFrame, DataFrame]:
+    """Long panel to wide tables of at most ``width`` series each, for any number of series.
+
+    Returns the blocks and their index.  Blocks have one row per ``block`` and
+    date and fixed columns, ``<metric>_0`` to ``<metric>_<width - 1>``; the index
+    says which ``series`` stands in which ``block`` and ``slot``.  Series are
+    numbered in ascending order; repeated ``(date, series)`` rows are averaged.
+    Rows without a series are left out.
+    """
+    names = panel.where(F.col(series).isNotNull()).select(F.col(series).alias("series")).distinct()
+    place = F.col("_n") - 1
+    index = ordered_scan(names, ["series"], {"_n": ("count", "series")}).select(
+        "series", F.floor(place / width).alias("block"), F.pmod(place, F.lit(width)).cast("int").alias("slot")).checkpoint()
+    cells = panel.groupBy(F.col(series).alias("series"), date).agg(*[F.avg(m).alias(m) for m in metrics]).join(index, "series")
+    held = F.map_from_entries(F.collect_list(F.struct("slot", F.struct(*metrics))))
+    rows = cells.groupBy("block", date).agg(held.alias("held"))
+    return rows.select("block", date, *[F.try_element_at("held", F.lit(k))[m].alias(f"{m}_{k}") for m in metrics for k in range(width)]), index
+
+
+def named_block(blocks: DataFrame, index: DataFrame, block: int, metrics: list[str], date: str = "date") -> DataFrame:
+    """One block with its series in the column names, ``<metric>_<series>``."""
+    names = sorted((r.slot, r.series) for r in index.where(F.col("block") == block).collect())  # at most one block's series
+    return blocks.where(F.col("block") == block).select(
+        date, *[F.col(f"{m}_{slot}").alias(f"{m}_{name}") for m in metrics for slot, name in names]).orderBy(date)
+
+
 # Substring renames of wide column names; the first matching rule wins.
 METRIC_RENAMES = [("return_1w", "r_1w"), ("flow_pressure", "flow")]
 

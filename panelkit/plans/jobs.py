@@ -284,6 +284,16 @@ def export_wide_panel(spark: SparkSession, folder: str) -> DataFrame:
     return P.export_wide_panel(weekly_panel_table(spark, folder))
 
 
+def export_wide_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly panel in wide blocks of 250 series each, with their index in its own table.
+
+    For any number of series; ``named_block`` gives a block its series' names.
+    """
+    blocks, index = P.export_wide_blocks(weekly_panel_table(spark, folder))
+    _store(folder, index, "wide_panel_index")
+    return _store(folder, blocks, "wide_panel_blocks")
+
+
 def feature_rows(spark: SparkSession, folder: str, fill_scope: str = "global") -> DataFrame:
     """The twelve-column feature table without writing it (``fill_scope``: global or series)."""
     return P.feature_table(weekly_panel_table(spark, folder), fill_scope)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.operators.asof import carry_latest_event, carry_published_flow, flow_events
-from panelkit.operators.reshape import melt_wide, pivot_metrics, to_wide
+from panelkit.operators.reshape import melt_wide, pivot_metrics, to_wide, wide_blocks
 from panelkit.operators.windows import add_feature_columns, fill_across_series, fill_within_series, period_return
 from panelkit.sources.flows import clean_fund_flows, keyed_flows
 from panelkit.sources.landed import price_points
 
 PANEL_COLUMNS = ["date", "series", "price", "flow", "r_1w"]
+WIDE_METRICS = ["flow_pressure", "price", "return_1w"]
 FEATURE_COLUMNS = ["date", "series", "flow", "price", "r_1w", "r_4w", "r_12w", "vol_4w", "flow_z", "target",
                    "is_future_prediction", "prediction_date"]
 # Columns filled after the features are computed (all but the flag and the prediction date).
@@ -65,6 +66,13 @@ def wide_to_panel(vendor_wide: DataFrame, date_col: str = "obs_date") -> DataFra
 
 def export_wide_panel(panel: DataFrame, series_values: list[str] | None = None) -> DataFrame:
     """The panel as one row per date with ``price_S``, ``flow_pressure_S``, ``return_1w_S`` columns."""
-    renamed = panel.select("date", "series", "price", F.col("flow").alias("flow_pressure"),
-                           F.col("r_1w").alias("return_1w"))
-    return to_wide(renamed, ["flow_pressure", "price", "return_1w"], series_values)
+    return to_wide(_vendor_names(panel), WIDE_METRICS, series_values)
+
+
+def export_wide_blocks(panel: DataFrame, width: int = 250) -> tuple[DataFrame, DataFrame]:
+    """The panel in blocks of ``width`` series, and the index that names the series of each."""
+    return wide_blocks(_vendor_names(panel), WIDE_METRICS, width)
+
+
+def _vendor_names(panel: DataFrame) -> DataFrame:
+    return panel.select("date", "series", "price", F.col("flow").alias("flow_pressure"), F.col("r_1w").alias("return_1w"))

@@ -46,8 +46,9 @@ def workspace(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-owned tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, a fresh local folder is created and registered
-    as the checkpoint folder, so ``DataFrame.checkpoint`` works in local runs.
+    When neither is set, a local run gets a fresh local folder, registered as
+    the checkpoint folder so that ``DataFrame.checkpoint`` works; on a cluster
+    that is an error, since executors do not share local folders.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
@@ -58,6 +59,8 @@ def workspace(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return _parent_of_checkpoint(current)
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="panelkit-")
     spark.conf.set("spark.checkpoint.dir", local)
     sc.setCheckpointDir(local)

@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 
 from compare import normalize, spark_rows
 from panelkit.operators import models as M
-from panelkit.operators.reshape import melt_wide, pivot_metrics
+from panelkit.operators.reshape import melt_wide, named_block, pivot_metrics
 from panelkit.plans import jobs as J
-from panelkit.plans.panel import export_wide_panel
+from panelkit.plans.panel import WIDE_METRICS, export_wide_blocks, export_wide_panel
 
 
 def test_wide_export_round_trips(spark, sf001):
@@ -18,6 +18,21 @@ def test_wide_export_round_trips(spark, sf001):
     assert normalize(spark_rows(back.select(*cols)), 9) == normalize(spark_rows(kept.select(*cols)), 9)
 
 
+def test_wide_blocks_hold_what_the_wide_export_holds(spark, sf001):
+    panel = J.weekly_panel_table(spark, sf001)
+    blocks, index = export_wide_blocks(panel, width=3)
+    whole = {r.date: r.asDict() for r in export_wide_panel(panel).collect()}
+    last = index.agg(F.max("block")).first()[0]
+    assert last == (index.count() - 1) // 3
+    seen = set()
+    for block in range(last + 1):
+        for row in named_block(blocks, index, block, WIDE_METRICS).collect():
+            for name, value in row.asDict().items():
+                seen.add(name)
+                assert value == whole[row.date][name] or abs(value - whole[row.date][name]) < 1e-9
+    assert seen == set(export_wide_panel(panel).columns)
+
+
 def test_early_stopping_curve_marks_the_best_round(spark, sf001):
     curve = J.early_stopping_curve(spark, sf001).orderBy("round").collect()
     assert [r.round for r in curve] == list(range(1, len(curve) + 1))
