@@ -90,16 +90,19 @@ def _averages(flat: np.ndarray, offsets: np.ndarray, tables: np.ndarray) -> tupl
 
 
 def learn_languages(labelled: DataFrame, per_language: int = 1000, dimensions: int = 16, passes: int = 4,
-                    seed: int = 17) -> LanguageModel:
+                    seed: int = 17, most_languages: int = 200) -> LanguageModel:
     """Fit on about ``per_language`` distinct texts of each language, chosen by a hash of the text.
 
     ``labelled`` needs ``text`` and ``lang``; rows where either is null are not
-    used, and a text counts once however often it occurs.  Only hashed subword counts of the sampled texts reach the driver.
+    used, and a text counts once however often it occurs.  The ``most_languages``
+    labels with the most texts are learned, so a column full of odd labels does
+    no harm.  Only hashed subword counts of the sampled texts reach the driver.
     Without any labelled text the model has no language and rejects everything.
     """
     labelled = labelled.select("text", "lang").dropna()
     # Stored, the table of shares has a known size, and the texts need not be shuffled by language to join it.
-    share = stored(labelled.groupBy("lang").agg((F.lit(per_language) / F.approx_count_distinct(F.xxhash64("text"))).alias("share")), "shares")
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).orderBy(F.desc("n"), "lang").limit(most_languages)
+    share = stored(sizes.select("lang", (F.lit(per_language) / F.col("n")).alias("share")), "shares")
     chance = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     sample = labelled.join(share, "lang").where(chance < F.col("share")).select("text", "lang").distinct()
     rows = sample.mapInArrow(_count_subwords, "lang string, buckets binary, weights binary, subwords long").toArrow()
