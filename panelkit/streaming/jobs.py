@@ -17,7 +17,9 @@ from panelkit.streaming import tables as ST
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return ST.file_stream(spark, table_path(folder, name), schemas.BY_NAME[name])
+    # Written as a pattern, the path can be one file as well as a folder of parts.
+    path = table_path(folder, name)
+    return ST.file_stream(spark, f"{path[:-1]}[{path[-1]}]", schemas.BY_NAME[name])
 
 
 def _kept(spark: SparkSession, folder: str, name: str) -> tuple[TableStore, str]:

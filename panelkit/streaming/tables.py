@@ -28,7 +28,7 @@ IDS_PER_BLOCK = 65_536
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream Parquet files in file order: one file, a folder of parts or a pattern."""
+    """Stream Parquet files in file order, from a folder or the files and folders that match a pattern."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
