@@ -270,7 +270,7 @@ def weekly_panel_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_weekly_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """The weekly panel, written to the workspace and read back."""
+    """The weekly panel, written and read back."""
     return _store(folder, weekly_panel_table(spark, folder), "weekly_panel")
 
 
@@ -300,12 +300,13 @@ def feature_rows(spark: SparkSession, folder: str, fill_scope: str = "global") -
 
 
 def build_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature table, written to the workspace and read back.
+    """The feature table from the stored weekly panel, written and read back.
 
-    Also stores the row and future-row counts per series (the rows awaiting
-    a target), computed from the stored table.
+    Features and the values that fill their gaps both read the panel, so it is
+    built once.  Also stores the row and future-row counts per series (the rows
+    awaiting a target), computed from the stored table.
     """
-    stored = _store(folder, feature_rows(spark, folder), "features")
+    stored = _store(folder, P.feature_table(build_weekly_panel(spark, folder)), "features")
     _store(folder, R.panel_counts(stored), "feature_counts")
     return stored
 

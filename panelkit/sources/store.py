@@ -19,6 +19,7 @@ import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ BUCKET_ROWS = 2_000_000
 MOST_BITS = 24
 
 
+_PUBLISHING = Lock()
+
+
 @dataclass(frozen=True)
 class Merge:
     """Rows to merge into the table ``name``.
@@ -82,7 +86,7 @@ class TableStore:
         """Apply all merges in one change; nothing happens if ``batch`` was merged before."""
         state = self._state()
         if batch is None or batch > state["batch"]:
-            self._publish({m.name: self._merged(m, state["tables"].get(m.name)) for m in merges}, batch)
+            self._publish({m.name: self._merged(m, state["tables"].get(m.name)) for m in merges}, batch, state)
 
     def touched(self, name: str, keys: DataFrame) -> DataFrame | None:
         """Stored rows of the buckets that ``keys`` (the table's key columns) fall into; None without a table."""
@@ -141,21 +145,32 @@ class TableStore:
         finally:
             stream.close()
 
-    def _publish(self, tables: dict[str, dict], batch: int | None = None) -> None:
-        state = self._state()
-        state["tables"].update(tables)
-        state["version"] += 1
-        state["batch"] = state["batch"] if batch is None else batch
-        # Written under another name first: renaming is the one step that makes the change visible.
-        draft = self._path(f"{self.root}/versions/_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft)
-        try:
-            stream.write(bytearray(json.dumps(state).encode()))
-        finally:
-            stream.close()
-        final = self._path(f"{self.root}/versions/{state['version']:012d}.json")
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise RuntimeError(f"another change was published under {self.root} at the same time")
+    def _publish(self, tables: dict[str, dict], batch: int | None = None, before: dict | None = None) -> None:
+        """Make ``tables`` visible in the next version.
+
+        Changes of other tables that were published meanwhile are kept.  A merge
+        passes the state it read as ``before`` and fails if one of its own tables
+        has changed since.
+        """
+        while True:
+            state = self._state()
+            if before is not None and any(state["tables"].get(name) != before["tables"].get(name) for name in tables):
+                raise RuntimeError(f"another merge into {', '.join(tables)} was published under {self.root} at the same time")
+            state["tables"].update(tables)
+            state["version"] += 1
+            state["batch"] = state["batch"] if batch is None else batch
+            # Written under another name first: renaming is the one step that makes the change visible.
+            draft = self._path(f"{self.root}/versions/_draft-{uuid.uuid4().hex}")
+            stream = self._files.create(draft)
+            try:
+                stream.write(bytearray(json.dumps(state).encode()))
+            finally:
+                stream.close()
+            final = self._path(f"{self.root}/versions/{state['version']:012d}.json")
+            # Shared file systems refuse to rename onto a file; a local one needs the lock.
+            with _PUBLISHING:
+                if not self._files.exists(final) and self._files.rename(draft, final):
+                    return
 
 
 def derived_tables(spark: SparkSession, folder: str) -> TableStore:

@@ -1,5 +1,7 @@
 """Tables that are replaced or merged as a whole, also when a change is stopped half-way."""
 
+from multiprocessing.pool import ThreadPool
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +83,22 @@ def test_replaced_tables_keep_their_readers(spark, scratch):
         store.read("other")
 
 
+def test_changes_at_the_same_time(spark, scratch):
+    """Other tables' changes are kept, and a merge into a table that changed meanwhile fails."""
+    store = TableStore(spark, scratch)
+    with ThreadPool(4) as pool:
+        pool.map(lambda i: store.replace(f"t{i}", _numbers(spark, 0, i)), range(4))
+    assert [store.read(f"t{i}").count() for i in range(4)] == [0, 1, 2, 3]
+
+    def meanwhile(rows):
+        TableStore(spark, scratch).replace("t3", _numbers(spark, 0, 7))
+        return _sum(rows)
+
+    with pytest.raises(RuntimeError, match="another merge"):
+        store.merge(Merge("t3", _numbers(spark, 0, 1), ["key"], meanwhile))
+    assert store.read("t3").count() == 7
+
+
 def test_a_job_replaces_its_own_table(spark, sf001):
     for _ in range(2):
         panel = J.build_weekly_panel(spark, sf001)
