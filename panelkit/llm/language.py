@@ -170,8 +170,8 @@ def _know_strangers(model: LanguageModel, shares: np.ndarray, examples: list) ->
     """Set how familiar a text must be, from texts whose language is left out of ``shares`` in turn.
 
     Long texts must be nearer to the learned languages than to strangers; short
-    ones vary more and get so much leeway that every held-back text of a learned
-    language passes with a quarter to spare.
+    ones vary more and get as much leeway as any held-back text strays from the
+    median, for its length.
     """
     if not examples:
         return model
@@ -181,7 +181,7 @@ def _know_strangers(model: LanguageModel, shares: np.ndarray, examples: list) ->
     if len(model.languages) > 1:
         without = [_familiarity(np.delete(shares, k, 0)) for k in range(len(model.languages))]
         least = (np.median(known) + np.median([without[k][b] @ w for k, b, w, _ in examples])) / 2
-    leeway = 1.25 * max(0.0, float(((least - known) * sizes).max()))
+    leeway = max(0.0, float(((np.median(known) - known) * sizes).max()))
     return replace(model, least_familiar=float(least), leeway=leeway)
 
 
