@@ -40,7 +40,7 @@ def point_in_time_features(quotes: DataFrame, preferences: DataFrame, raw_flows:
     decisions = F.explode(F.sequence("week_date", "seen_until", F.expr("INTERVAL 7 DAYS")))
     seen = bars.withColumn("decision_date", decisions).select(
         "series", "decision_date", "week_date",
-        F.element_at(_known("closes"), -1)["close"].alias("close"),
+        F.try_element_at(_known("closes"), F.lit(-1))["close"].alias("close"),
         F.greatest("published", F.array_max(F.transform(_known("late"), lambda r: r["record"])))["flow"].alias("flow"),
     ).where(F.col("close").isNotNull())
 
@@ -55,7 +55,7 @@ def point_in_time_features(quotes: DataFrame, preferences: DataFrame, raw_flows:
 
 
 def _known(states: str) -> F.Column:
-    """Elements of an array of states that were known at the decision."""
+    """Elements of an array of states that were known at the decision; none if the news came later."""
     return F.filter(states, lambda s: s["known"] <= F.col("decision_date"))
 
 
