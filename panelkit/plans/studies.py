@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,13 +79,8 @@ def timing_skill_test(detail: DataFrame) -> DataFrame:
     rows, timing_return, p_value, adjusted_p)``.
     """
     held = F.array_sort(F.collect_list(F.struct("date", F.col("position").cast("double").alias("p"), F.coalesce("r_1w", F.lit(0.0)).alias("r"))))
-    series = detail.groupBy("series").agg(held.alias("held")).select(
-        "series", F.size("held").alias("n"), F.col("held.p").alias("p"), F.concat("held.r", "held.r").alias("r"))
-    total = F.transform(F.sequence(F.lit(1), F.col("n")), lambda first: F.aggregate(
-        F.zip_with("p", F.slice("r", first, F.col("n")), lambda p, r: p * r), F.lit(0.0), lambda sum_, x: sum_ + x))
-    totals = series.select("series", "n", total.alias("totals")).withColumn("own", F.col("totals")[0])
-    tested = totals.select("series", F.col("n").cast("long").alias("rows"), F.col("own").alias("timing_return"), (
-        F.size(F.filter("totals", lambda x: x >= F.col("own") - 1e-9)) / F.col("n")).alias("p_value"))
+    series = detail.groupBy("series").agg(held.alias("held")).select("series", F.col("held.p").alias("p"), F.col("held.r").alias("r"))
+    tested = series.mapInPandas(_against_all_shifts, "series string, rows bigint, timing_return double, p_value double")
     # A p-value is a fraction of a calendar's length, so there are few distinct ones however many series.
     order = Window.orderBy("p_value")
     whole = Window.partitionBy()
@@ -91,6 +90,16 @@ def timing_skill_test(detail: DataFrame) -> DataFrame:
     return tested.join(adjusted, "p_value").select("series", "rows", "timing_return", "p_value", "adjusted_p")
 
 
+def _against_all_shifts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per series, the total of positions ``p`` times returns ``r`` and the share of circular shifts that reach it."""
+    for batch in batches:
+        rows = []
+        for name, p, r in zip(batch["series"], batch["p"], batch["r"]):
+            totals = np.correlate(np.concatenate([r, r[:-1]]), p)
+            rows.append((name, len(p), totals[0], np.mean(totals >= totals[0] - 1e-9)))
+        yield pd.DataFrame(rows, columns=["series", "rows", "timing_return", "p_value"])
+
+
 def execution_slippage(detail: DataFrame, trades: DataFrame, sources: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each trade's price at the decision against the mean price of the next session.
 
