@@ -67,17 +67,19 @@ def to_wide(panel: DataFrame, metrics: list[str], series_values: list[str] | Non
 
     Repeated ``(date, series)`` rows are averaged.  ``series_values`` fixes
     the columns; without it the distinct series are listed first (one small
-    job).  Intended for exports with a modest number of series; see
-    :func:`wide_blocks` for any number.
+    job).  Each cell is averaged once and then put in its column, so the work
+    follows the cells that exist.  The table is as wide as there are series;
+    see :func:`wide_blocks` for a fixed width.
     """
     if series_values is None:
         series_values = sorted(r[0] for r in panel.select(series).distinct().collect() if r[0] is not None)
-    aggs = [
-        F.avg(F.when(F.col(series) == F.lit(s), F.col(m))).alias(f"{m}_{s}")
-        for m in metrics
-        for s in series_values
-    ]
-    return panel.groupBy(date).agg(*aggs).orderBy(date)
+    # Dates are kept together from the start: the wide rows are then built where they are needed.
+    cells = panel.select(date, series, *metrics).repartition(date).groupBy(date).pivot(series, series_values)
+    wide = cells.agg(*[F.avg(m).alias(m) for m in metrics])
+    count = len(metrics)
+    wide = wide.toDF(date, *[f"_{i % count}_{i // count}" for i in range(count * len(series_values))])
+    return wide.orderBy(date).select(
+        date, *[F.col(f"_{i}_{k}").alias(f"{m}_{s}") for i, m in enumerate(metrics) for k, s in enumerate(series_values)])
 
 
 def wide_blocks(panel: DataFrame, metrics: list[str], width: int = 250, date: str = "date",

@@ -1,5 +1,7 @@
 """Jobs without a reference query: round trips and consistency checks."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from compare import normalize, spark_rows
@@ -8,6 +10,8 @@ from panelkit.operators.reshape import melt_wide, named_block, pivot_metrics
 from panelkit.plans import jobs as J
 from panelkit.plans.panel import WIDE_METRICS, export_wide_blocks, export_wide_panel
 
+D0, D1 = dt.date(2024, 1, 5), dt.date(2024, 1, 12)
+
 
 def test_wide_export_round_trips(spark, sf001):
     panel = J.weekly_panel_table(spark, sf001)
@@ -33,6 +37,17 @@ def test_wide_blocks_hold_what_the_wide_export_holds(spark, sf001):
     assert seen == set(export_wide_panel(panel).columns)
 
 
+def test_wide_export_looks_at_each_cell_once(spark):
+    """Not once for every column, which would cost the square of the number of series."""
+    # Made-up cells: a repeated pair, a row without a series, and names with signs that need quoting.
+    rows = [(D0, "a.b", 1.0, 2.0, 0.1), (D0, "a.b", 3.0, None, 0.3), (D0, "c`d", 5.0, 6.0, None), (D1, None, 7.0, 8.0, 0.2)]
+    panel = spark.createDataFrame(rows, "date date, series string, price double, flow double, r_1w double")
+    wide = export_wide_panel(panel)
+    assert wide.columns == ["date", *[f"{m}_{s}" for m in WIDE_METRICS for s in ("a.b", "c`d")]]
+    assert [tuple(r) for r in wide.collect()] == [(D0, 2.0, 6.0, 2.0, 5.0, 0.2, None), (D1, *[None] * 6)]
+    assert "CASE WHEN" not in wide._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_early_stopping_curve_marks_the_best_round(spark, sf001):
     curve = J.early_stopping_curve(spark, sf001).orderBy("round").collect()
     assert [r.round for r in curve] == list(range(1, len(curve) + 1))
