@@ -9,15 +9,22 @@ unpivot or pivot the rows.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from panelkit.operators.scan import ordered_scan
 
 # Wide-column prefixes of a vendor panel and the panel metric each becomes.
 VENDOR_METRICS = {"price": "price", "flow_pressure": "flow", "return_1w": "r_1w"}
 PANEL_METRICS = ["price", "flow", "r_1w"]
+# Wide rows held in memory at once.
+ROWS_PLACED_AT_ONCE = 256
 
 
 def decode_wide_columns(columns: list[str], metrics: dict[str, str] = VENDOR_METRICS) -> list[tuple[str, str, str]]:
@@ -73,13 +80,32 @@ def to_wide(panel: DataFrame, metrics: list[str], series_values: list[str] | Non
     """
     if series_values is None:
         series_values = sorted(r[0] for r in panel.select(series).distinct().collect() if r[0] is not None)
-    # Dates are kept together from the start: the wide rows are then built where they are needed.
-    cells = panel.select(date, series, *metrics).repartition(date).groupBy(date).pivot(series, series_values)
-    wide = cells.agg(*[F.avg(m).alias(m) for m in metrics])
-    count = len(metrics)
-    wide = wide.toDF(date, *[f"_{i % count}_{i // count}" for i in range(count * len(series_values))])
-    return wide.orderBy(date).select(
-        date, *[F.col(f"_{i}_{k}").alias(f"{m}_{s}") for i, m in enumerate(metrics) for k, s in enumerate(series_values)])
+    means = panel.groupBy(date, F.col(series).alias("series")).agg(*[F.avg(m).alias(m) for m in metrics])
+    rows = means.groupBy(date).agg(F.collect_list(F.struct("series", *metrics)).alias("cells")).orderBy(date)
+    columns = [StructField(f"{m}_{s}", DoubleType()) for m in metrics for s in series_values]
+    return rows.mapInArrow(_placed_cells(series_values, len(columns)), StructType([rows.schema[date], *columns]))
+
+
+def _placed_cells(series_values: list[str], width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns rows of a date and its cells into rows of ``width`` columns, metric by metric."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array(series_values, pa.string())
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_PLACED_AT_ONCE):
+                dates, cells = batch.slice(start, ROWS_PLACED_AT_ONCE).columns
+                row = pc.list_parent_indices(cells).to_numpy()
+                of_series, *values = cells.flatten().flatten()
+                slot = pc.index_in(of_series, names)
+                columns = [dates]
+                for value in values:
+                    held = pc.and_(slot.is_valid(), value.is_valid()).to_numpy(zero_copy_only=False)
+                    at = slot.filter(held).to_numpy(), row[held]
+                    grid, empty = np.zeros((len(names), len(dates))), np.ones((len(names), len(dates)), bool)
+                    grid[at], empty[at] = value.filter(held).to_numpy(), False
+                    columns += [pa.array(numbers, mask=gaps) for numbers, gaps in zip(grid, empty)]
+                yield pa.RecordBatch.from_arrays(columns, [str(i) for i in range(width + 1)])
+
+    return place
 
 
 def wide_blocks(panel: DataFrame, metrics: list[str], width: int = 250, date: str = "date",
