@@ -37,7 +37,7 @@ def stream_flow_upserts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_weekly_tick_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly cut-off bars kept current from the streamed print feed."""
-    store, checkpoint = _kept(spark, folder, "weekly_tick_bars")
+    store, checkpoint = _kept(spark, folder, "weekly_tick_bars_by_day")
     ST.weekly_tick_bars(_stream(spark, folder, "ticks"), store, checkpoint)
     return store.read("bars").select(*ST.BAR_COLUMNS)
 

@@ -23,8 +23,8 @@ from panelkit.sources.flows import keyed_flows, latest_flow_revisions
 from panelkit.sources.store import Merge, TableStore
 from panelkit.sources.ticks import BAR_INPUT_COLUMNS, dedupe_ticks
 
-# Prints with neighbouring ids arrive together; so many ids share a key of the index of seen prints.
-IDS_PER_BLOCK = 65_536
+# The ids of one day's prints are looked up together, or in blocks if a day may hold more than so many.
+IDS_PER_BLOCK = 2**26
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -79,24 +79,26 @@ def _joined_bars(parts: DataFrame) -> DataFrame:
 def weekly_tick_bars(ticks: DataFrame, store: TableStore, checkpoint: str) -> None:
     """Maintain weekly cut-off bars in the table ``bars`` from streamed prints.
 
-    The table ``seen`` holds the ids of all prints so far.  A batch looks up its
-    own ids there, makes bars of the prints that are new and adds them to the
-    stored ones, so its cost follows its own size.  A redelivery days later
-    still counts once, and a late print adds to its older bar.
+    The table ``seen`` holds the ids of all prints so far by the day they were
+    made, which a redelivered copy shares.  A batch looks up its own days there,
+    makes bars of the prints that are new and adds them to the stored ones.  Ids
+    may come in any order, but most prints of a batch are of few days, so its
+    cost follows its own size.  A redelivery days later still counts once, and a
+    late print adds to its older bar.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.last_batch():
             return
-        block = F.floor(F.col("tick_id") / IDS_PER_BLOCK).alias("block")
-        prints = dedupe_ticks(valid_prints(batch), BAR_INPUT_COLUMNS).select("*", block)
-        seen = store.touched("seen", prints.select("block"))
+        place = [F.to_date("ts").alias("day"), F.floor(F.col("tick_id") / IDS_PER_BLOCK).alias("block")]
+        seen = store.touched("seen", valid_prints(batch).select(*place))
+        prints = dedupe_ticks(valid_prints(batch), BAR_INPUT_COLUMNS).select("*", *place)
         if seen is not None:
-            prints = prints.join(seen, ["block", "tick_id"], "left_anti")
+            prints = prints.join(seen, ["day", "block", "tick_id"], "left_anti")
         parts = prints.select("symbol", weekly_bar_date(F.col("ts")).alias("bar_date"), F.col("price").alias("value"),
                               F.col("ts").alias("last_ts"), F.lit(1).cast("long").alias("prints"), F.col("tick_id").alias("last_id"))
         store.merge(Merge("bars", parts, ["symbol", "bar_date"], _joined_bars),
-                    Merge("seen", prints.select("block", "tick_id"), ["block"], DataFrame.distinct), batch=batch_id)
+                    Merge("seen", prints.select("day", "block", "tick_id"), ["day", "block"], DataFrame.distinct), batch=batch_id)
 
     run_until_caught_up(ticks, apply, checkpoint, "weekly_tick_bars")
 
