@@ -16,10 +16,14 @@ from panelkit.sources.tables import load, table_path
 from panelkit.streaming import tables as ST
 
 
+# Every batch costs some jobs and rewrites what it touches, so a backlog of many small files is taken in few batches.
+BYTES_PER_BATCH = 2**30
+
+
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     # Written as a pattern, the path can be one file as well as a folder of parts.
     path = table_path(folder, name)
-    return ST.file_stream(spark, f"{path[:-1]}[{path[-1]}]", schemas.BY_NAME[name])
+    return ST.file_stream(spark, f"{path[:-1]}[{path[-1]}]", schemas.BY_NAME[name], bytes_per_batch=BYTES_PER_BATCH)
 
 
 def _kept(spark: SparkSession, folder: str, name: str) -> tuple[TableStore, str]:

@@ -27,9 +27,14 @@ from panelkit.sources.ticks import BAR_INPUT_COLUMNS, dedupe_ticks
 IDS_PER_BLOCK = 2**26
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream Parquet files in file order, from a folder or the files and folders that match a pattern."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1,
+                bytes_per_batch: int | None = None) -> DataFrame:
+    """Stream Parquet files in file order, from a folder or the files and folders that match a pattern.
+
+    A batch takes ``files_per_batch`` files or, if given, as many as fit ``bytes_per_batch``.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
 
 
 def run_until_caught_up(stream: DataFrame, apply_batch, checkpoint: str, name: str) -> None:

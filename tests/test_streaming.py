@@ -11,10 +11,10 @@ from compare import normalize, spark_rows
 from panelkit.plans import jobs as J
 from panelkit.plans.panel import period_returns
 from panelkit.sources import schemas
-from panelkit.sources.store import TableStore
+from panelkit.sources.store import TableStore, derived_tables
 from panelkit.sources.tables import load
 from panelkit.streaming import tables as ST
-from panelkit.streaming.jobs import stream_flow_upserts
+from panelkit.streaming.jobs import stream_flow_upserts, stream_weekly_tick_bars
 
 
 def _split(source: str, folder: str, prefix: str, parts: int, reverse: bool = False) -> list[str]:
@@ -94,6 +94,18 @@ def test_jobs_stream_tables_of_several_parts_and_go_on_later(spark, sf001, scrat
         assert _same(stream_flow_upserts(spark, f"{scratch}/landed"), J.clean_fund_flows(spark, f"{scratch}/landed"))
 
 
+@pytest.mark.parametrize(("job", "table", "store", "batch_job"), [
+    (stream_flow_upserts, "fund_flows", "flow_upserts", J.clean_fund_flows),
+    (stream_weekly_tick_bars, "ticks", "weekly_tick_bars_by_day", J.resample_ticks_weekly_job),
+], ids=["flows", "ticks"])
+def test_a_backlog_of_small_parts_is_one_batch(spark, sf001, scratch, job, table, store, batch_job):
+    """Each batch rewrites what it touches, so a batch per part would cost the square of a backlog."""
+    _stage(_split(f"{sf001}/{table}.parquet", f"{scratch}/parts", "part", 4), f"{scratch}/landed/{table}.parquet", 4)
+    kept = job(spark, f"{scratch}/landed")
+    assert _same(kept, batch_job(spark, sf001).select(*kept.columns))
+    assert TableStore(spark, f"{derived_tables(spark, f'{scratch}/landed').root}/{store}").last_batch() == 0
+
+
 def test_only_the_days_of_a_batch_are_looked_up(spark, scratch, monkeypatch):
     """Made-up prints of 40 days, whose ids come in no order: a batch of one day reads that day's ids, not all."""
     monkeypatch.setattr("panelkit.sources.store.BUCKET_ROWS", 20)
