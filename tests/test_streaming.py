@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from panelkit.sources import schemas
 from panelkit.sources.store import TableStore, derived_tables
 from panelkit.sources.tables import load
 from panelkit.streaming import tables as ST
-from panelkit.streaming.jobs import stream_flow_upserts, stream_weekly_tick_bars
+from panelkit.streaming.jobs import stream_flow_upserts, stream_forecast_positions, stream_weekly_tick_bars
 
 
 def _split(source: str, folder: str, prefix: str, parts: int, reverse: bool = False) -> list[str]:
@@ -97,10 +98,13 @@ def test_jobs_stream_tables_of_several_parts_and_go_on_later(spark, sf001, scrat
 @pytest.mark.parametrize(("job", "table", "store", "batch_job"), [
     (stream_flow_upserts, "fund_flows", "flow_upserts", J.clean_fund_flows),
     (stream_weekly_tick_bars, "ticks", "weekly_tick_bars_by_day", J.resample_ticks_weekly_job),
-], ids=["flows", "ticks"])
+    (stream_forecast_positions, "forecasts", "forecast_positions", J.leak_free_backtest),
+], ids=["flows", "ticks", "forecasts"])
 def test_a_backlog_of_small_parts_is_one_batch(spark, sf001, scratch, job, table, store, batch_job):
     """Each batch rewrites what it touches, so a batch per part would cost the square of a backlog."""
     _stage(_split(f"{sf001}/{table}.parquet", f"{scratch}/parts", "part", 4), f"{scratch}/landed/{table}.parquet", 4)
+    if table == "forecasts":
+        shutil.copy(f"{sf001}/index_prices.parquet", f"{scratch}/landed")
     kept = job(spark, f"{scratch}/landed")
     assert _same(kept, batch_job(spark, sf001).select(*kept.columns))
     assert TableStore(spark, f"{derived_tables(spark, f'{scratch}/landed').root}/{store}").last_batch() == 0
