@@ -111,15 +111,15 @@ def test_a_backlog_of_small_parts_is_one_batch(spark, sf001, scratch, job, table
 
 
 def test_only_the_days_of_a_batch_are_looked_up(spark, scratch, monkeypatch):
-    """Made-up prints of 40 days, whose ids come in no order: a batch of one day reads that day's ids, not all."""
+    """Made-up prints of 40 days, whose ids come in no order: a batch of one day rewrites that day's ids, not all."""
     monkeypatch.setattr("panelkit.sources.store.BUCKET_ROWS", 20)
     first = dt.datetime(2024, 1, 1, 10)
     rows = [((i * 37) % 400, "S", first + dt.timedelta(days=i // 10), 1.0, 1, first) for i in range(400)]
     names = ["tick_id", "symbol", "ts", "price", "size", "received_at"]
-    store = TableStore(spark, f"{scratch}/tables")
+    store, files = TableStore(spark, f"{scratch}/tables"), []
     for k, part in enumerate((rows, [*rows[:10], (400, "S", first, 2.0, 1, first)])):
         spark.createDataFrame(part, schemas.TICKS).select(*names).coalesce(1).write.parquet(f"{scratch}/feed/part-{k}")
         ST.weekly_tick_bars(ST.file_stream(spark, f"{scratch}/feed/*", schemas.TICKS), store, f"{scratch}/checkpoint")
+        files.append(set(store.read("seen").inputFiles()))
     assert store.read("bars").agg(F.sum("prints")).first()[0] == 401
-    day = spark.createDataFrame([(first.date(), 0)], "day date, block long")
-    assert store.touched("seen", day).count() < 100
+    assert 0 < spark.read.parquet(*(files[1] - files[0])).count() < 100
