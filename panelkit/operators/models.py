@@ -20,17 +20,21 @@ from pyspark.sql import functions as F
 from panelkit.operators.scan import ordered_scan
 
 FEATURES = ["r_1w", "r_4w", "r_12w", "flow_z", "vol_4w"]
+# Dates are few: spread over many partitions, numbering them would mostly start tasks.
+DATES_PER_PARTITION = 100_000
 
 
-def assemble_training_set(features: DataFrame, cols: list[str] = FEATURES, label: str = "target") -> DataFrame:
+def assemble_training_set(features: DataFrame, cols: list[str] = FEATURES, label: str = "target",
+                          keep: tuple[str, ...] = ()) -> DataFrame:
     """``(date, series, features ARRAY<DOUBLE>, label)`` for rows with every feature and the label.
 
-    Future rows are included whenever their (filled) label is present.
+    Future rows are included whenever their (filled) label is present.  The
+    columns named in ``keep`` follow unchanged.
     """
     complete = features.dropna(subset=[*cols, label])
     return complete.select(
         "date", "series", F.array(*[F.col(c).cast("double") for c in cols]).alias("features"),
-        F.col(label).cast("double").alias("label"),
+        F.col(label).cast("double").alias("label"), *keep,
     )
 
 
@@ -49,14 +53,19 @@ def validation_split(df: DataFrame, fraction: float = 0.2, seed: int = 42) -> Da
     return df.withColumn("is_validation", draw < F.lit(int(round(fraction * buckets))))
 
 
-def validation_split_by_time(df: DataFrame, fraction: float = 0.2) -> DataFrame:
-    """The latest ``ceil(fraction * m)`` of the ``m`` distinct dates are validation dates."""
-    dates = df.select("date").distinct()
-    numbered = ordered_scan(dates, ["date"], {"_n": ("count", "date")})
+def validation_split_by_time(df: DataFrame, fraction: float = 0.2, dates: DataFrame | None = None) -> DataFrame:
+    """The latest ``ceil(fraction * m)`` of the ``m`` distinct dates are validation dates.
+
+    A caller that has the distinct dates of ``df`` at hand can pass them as
+    ``dates``, which saves two passes over ``df``.
+    """
+    dates = df.select("date").distinct() if dates is None else dates
     m = dates.count()
+    numbered = ordered_scan(dates, ["date"], {"_n": ("count", "date")}, partitions=1 + m // DATES_PER_PARTITION)
     held = math.ceil(fraction * m)
     marks = numbered.select("date", (F.col("_n") > F.lit(m - held)).alias("is_validation"))
-    return df.join(marks, "date")
+    # One row per day of the calendar, so the rows stay where they are.
+    return df.join(F.broadcast(marks), "date")
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelkit.operators import models as M
@@ -44,3 +45,20 @@ def test_no_forecasts_without_enough_history(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     prices = load(spark, folder, "index_prices", schemas.INDEX_PRICES).where(F.col("price_date") < "2015-06-01")
     assert walk_forward_backtest(prices, load(spark, folder, "fund_flows", schemas.FUND_FLOWS), f"{scratch}/none").count() == 0
+
+
+def test_each_fit_reads_the_stored_features_once(spark, sf001, scratch, monkeypatch):
+    """Every year trains on most of the table, so a join of the table with itself would be paid once a year."""
+    splits = []
+
+    def stop(split, **_):
+        splits.append(split)
+        raise InterruptedError
+
+    monkeypatch.setattr(M, "fit_boosted_trees", stop)
+    prices = load(spark, sf001, "index_prices", schemas.INDEX_PRICES).where(F.col("price_date") < "2018-01-01")
+    with pytest.raises(InterruptedError):
+        walk_forward_backtest(prices, load(spark, sf001, "fund_flows", schemas.FUND_FLOWS), scratch, parallelism=1)
+    assert splits
+    for split in splits:
+        assert split._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
