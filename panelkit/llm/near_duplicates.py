@@ -158,25 +158,29 @@ def _branch(spark: SparkSession, classes: DataFrame) -> tuple[DataFrame, DataFra
     for level in range(LEVELS + 1):
         rows = stored(rows, "nodes")
         sizes = stored(rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "sizes")
-        small.append(rows.join(sizes.where(F.col("n") <= NODE_SIZE), "node").select("node", "set_id"))
-        large = sizes.where(F.col("n") > NODE_SIZE)
-        if large.isEmpty():
+        # Most classes are alone in most nodes; whatever follows reads only the others.
+        shared = stored(rows.join(sizes, "node").select("node", "set_id", "n"), "shared")
+        small.append(shared.where(F.col("n") <= NODE_SIZE).select("node", "set_id"))
+        if sizes.where(F.col("n") > NODE_SIZE).isEmpty():
             break
-        large_rows = rows.join(large, "node")
+        large_rows = shared.where(F.col("n") > NODE_SIZE)
         if level == LEVELS:
             dense.append(large_rows)
             break
-        pick = F.expr(f"{TREES + POOL * level} + {POOL // BRANCHES} * branch + pmod(node, {POOL // BRANCHES})")
-        children = stored(large_rows.join(classes.select("set_id", "tokens"), "set_id").select(
+        # A level needs its own pool of every class's tokens, not all of them.
+        first = TREES + POOL * level
+        pool = classes.select("set_id", F.substring("tokens", 4 * first + 1, 4 * POOL).alias("tokens"))
+        pick = F.expr(f"{first} + {POOL // BRANCHES} * branch + pmod(node, {POOL // BRANCHES})")
+        children = stored(large_rows.join(pool, "set_id").select(
             "set_id", "node", "n", "tokens", F.explode(F.sequence(F.lit(0), F.lit(BRANCHES - 1))).alias("branch"),
         ).withColumn("pick", pick.cast("int")).select(
             "set_id", "n", F.col("node").alias("parent"), "branch",
-            F.xxhash64("node", "pick", _token("pick")).alias("node")), "children")
+            F.xxhash64("node", "pick", _token(f"(pick - {first})")).alias("node")), "children")
         shares = children.groupBy("parent", "n", "branch", "node").agg(F.count("*").alias("same")) \
             .groupBy("parent", "n").agg((F.max("same") / F.col("n")).alias("share"))
         close = stored(shares.where(F.col("share") >= DENSE_SHARE).select(F.col("parent").alias("node"), "n"), "dense")
         if not close.isEmpty():
-            dense.append(rows.join(close, "node"))
+            dense.append(large_rows.join(close.select("node"), "node", "left_semi"))
             children = children.join(close.select(F.col("node").alias("parent")), "parent", "left_anti")
         rows = children.select("set_id", "node")
     members = small[0]
