@@ -191,7 +191,8 @@ def _branch(spark: SparkSession, classes: DataFrame) -> tuple[DataFrame, DataFra
     together = dense[0]
     for part in dense[1:]:
         together = together.union(part)
-    together = _with_centre(together.select("node", "set_id", "n"), classes)
+    # Stored first, their small size is known and the tokens of all classes can stay where they are.
+    together = _with_centre(stored(together.select("node", "set_id", "n"), "dense"), classes)
     groups = F.expr(f"cast(ceil(n / {NODE_SIZE - 1}) as int)")
     spread = together.select(F.xxhash64("node", F.pmod(F.xxhash64("set_id", "node"), groups)).alias("node"), "set_id")
     centres = together.where("set_id = centre").select("node", "set_id", F.explode(F.sequence(F.lit(0), groups - 1)).alias("g")) \

@@ -15,11 +15,13 @@ def test_levels_take_shared_nodes_and_their_own_tokens(spark, monkeypatch):
         own = [f"w{rng.randrange(10**6)}" for _ in range(60)]
         texts += [" ".join(common + own), " ".join(common + own + ["more"])]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
-    plans, tables = [], []
+    plans, dense_plans, tables = [], [], []
 
     def stored(df, name, store=N.stored):
         if name == "children":
             plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        if name == "tokens":
+            dense_plans.append(df._jdf.queryExecution().optimizedPlan().toString())
         out = store(df, name)
         if name == "shared":
             tables.append(out)
@@ -32,3 +34,5 @@ def test_levels_take_shared_nodes_and_their_own_tokens(spark, monkeypatch):
     # Tokens are cut to the level's pool below the join that moves them.
     assert plans and all("substring(tokens" in plan.split("Join")[-1] for plan in plans)
     assert tables and all(table.where("n < 2").isEmpty() for table in tables)
+    # The few members of dense nodes are at hand when they fetch their tokens.
+    assert dense_plans and all(plan.count("Join") == 1 for plan in dense_plans)
